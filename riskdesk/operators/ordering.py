@@ -60,10 +60,13 @@ def with_order_index(df: DataFrame, order: list[Column], index_col: str,
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), _OFFSET_BITS)))
-    counts = ranged.groupBy(*group_cols, _PART).agg(F.count(F.lit(1)).alias("_n"))
+    # A partition may hold the end of one group and the start of the next: positions
+    # are re-based to the group's first row in the partition.
+    counts = ranged.groupBy(*group_cols, _PART).agg(F.count(F.lit(1)).alias("_n"),
+                                                    F.min(_POS).alias("_start"))
     before = _window(group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, _PART,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+                            (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start")).alias("_offset"))
     joined = _join_small(ranged, offsets, [*group_cols, _PART])
     return (joined.withColumn(index_col, (F.col("_offset") + F.col(_POS)).cast("long"))
             .drop(_UID, _PART, _POS, "_offset"))
