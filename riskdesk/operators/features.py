@@ -112,10 +112,10 @@ def serving_feature_columns() -> dict[str, Column]:
     return {name: cols[name].cast("double") for name in S.FEATURE_NAMES}
 
 
-def serving_features(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """ticket_id (plus ``keep`` columns) and the 12 features in model order."""
-    keep = [c for c in (keep or []) if c != S.KEY]
-    return df.select(S.KEY, *keep, *[e.alias(n) for n, e in serving_feature_columns().items()])
+def serving_features(df: DataFrame, keep: list[str] | None = None, key: str = S.KEY) -> DataFrame:
+    """The key (plus ``keep`` columns) and the 12 features in model order."""
+    keep = [c for c in (keep or []) if c != key]
+    return df.select(key, *keep, *[e.alias(n) for n, e in serving_feature_columns().items()])
 
 
 # ---------------------------------------------------------------------------
