@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 NO_TEXT = "no text available"
 UNRESOLVED = "unresolved"
-# Unicode white space as Python's str.strip() sees it: Java's White_Space plus the
-# four ASCII separator controls.
-_WS = r"[\s\x1c-\x1f]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
-_WORD = rf"(?U)[^\s\x1c-\x1f]+"
+# Unicode white space, the characters Python's str.isspace() accepts: tab, line feed,
+# vertical tab, form feed, carriage return, the four ASCII separators, space, next
+# line, no-break space, ogham space, the en quad to hair space block, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE_CLASS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+_EDGE_WS = rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
+_WORD = rf"[^{WHITE_SPACE_CLASS}]+"
 
 
 def strip_unicode(text: Column) -> Column:

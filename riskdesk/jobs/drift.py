@@ -48,3 +48,16 @@ def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return va.validate_quality(read_tickets(spark, base_dir))
+
+
+# DuckDB reference SQL for the validation jobs (tests compare the jobs with it).
+VALIDATE_SCHEMA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS expected_type, TRUE AS present, '{t}' AS actual_type, "
+    f"TRUE AS type_ok, TRUE AS passed" for c, t in S.TICKET_COLUMNS)
+
+VALIDATE_QUALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{'numerical' if c in S.NUMERICAL_COLUMNS else 'categorical'}' AS role, "
+    f"{'TRUE' if c in S.LABEL_DEFINING_COLUMNS else 'FALSE'} AS defines_label, TRUE AS present, "
+    f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS BIGINT) "
+    f"AS null_count, COUNT(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if t == 'double' else ''}) = 0 "
+    f"AS all_null, TRUE AS quality_ok FROM tickets" for c, t in S.TICKET_COLUMNS)

@@ -91,3 +91,18 @@ def predict_batch(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL
 def review_queue(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL, k: int = 10) -> DataFrame:
     from riskdesk.plans.scoring import review_queue as queue
     return queue(read_tickets(spark, base_dir), _nodes(spark, base_dir), model, k)
+
+
+# DuckDB reference SQL for feature_importance (tests compare the job with it).
+FEATURE_IMPORTANCE_SQL = """
+WITH n AS (SELECT DISTINCT model_name, tree_id, node_id, feature, gain FROM risk_trees WHERE feature >= 0),
+f AS (SELECT model_name, feature, COUNT(*) AS splits, SUM(coalesce(gain, 0)) AS total_gain FROM n GROUP BY ALL),
+r AS (SELECT *, total_gain / SUM(total_gain) OVER (PARTITION BY model_name) AS importance FROM f),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY model_name ORDER BY importance DESC, feature) AS INTEGER) AS rank
+      FROM r)
+SELECT model_name, ['customer_segment', 'product_area', 'issue_type', 'priority', 'sla_plan',
+                    'resolution_time_hours', 'reopened', 'has_attachment', 'is_unresolved', 'created_year',
+                    'created_month', 'weekday_num'][feature + 1] AS feature,
+       CAST(splits AS BIGINT) AS splits, total_gain, importance, rank
+FROM k WHERE rank <= 20
+"""

@@ -143,7 +143,7 @@ def label_encode_fit(df: DataFrame, columns: list[str] | None = None,
                  (F.col(c).cast("double") if c in numeric else F.lit(None).cast("double")).alias("num"))
         for c in columns]))
     distinct = df.select(entries.alias("e")).select("e.*").groupBy("column_name", "value", "num").count()
-    order = Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
+    order = Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("value").asc_nulls_last())
     per_column = Window.partitionBy("column_name")
     known = F.col("value").isNotNull()
     return distinct.select(
