@@ -11,15 +11,16 @@ from riskdesk.operators import validation as va
 from riskdesk.sources.tables import read_tickets
 
 
-def sided_tickets(df: DataFrame) -> DataFrame:
+def sided_tickets(df: DataFrame, n: int | None = None) -> DataFrame:
     """The columns drift needs, with the creation-order side of each row."""
     cols = [c for c in [S.KEY, "created_at", *S.NUMERICAL_COLUMNS] if c in df.columns]
-    return ft.ordered_sides(df.select(*cols))
+    return ft.ordered_sides(df.select(*cols), n=n)
 
 
 def drift_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     tickets = read_tickets(spark, base_dir)
-    return dr.sided_statistics(sided_tickets(tickets))
+    n = tickets.count()
+    return dr.sided_statistics(sided_tickets(tickets, n), baseline_rows=ft.baseline_size(n))
 
 
 def drift_wasserstein(spark: SparkSession, base_dir: str) -> DataFrame:

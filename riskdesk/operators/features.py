@@ -228,16 +228,21 @@ def apply_scaler(df: DataFrame, figures: DataFrame | list) -> DataFrame:
 # Splits
 # ---------------------------------------------------------------------------
 
+def baseline_size(n: int, share: float = S.BASELINE_SHARE) -> int:
+    """Rows on the baseline side for a table of n rows."""
+    return math.floor(share * n)
+
+
 def ordered_sides(df: DataFrame, share: float = S.BASELINE_SHARE,
-                  time_col: str = "created_at", side_col: str = "side") -> DataFrame:
+                  time_col: str = "created_at", side_col: str = "side", n: int | None = None) -> DataFrame:
     """Add ``side``: baseline for the first floor(share n) rows in creation order, else current.
 
     Order: parsed creation time (unparseable last), then ticket_id. The
     position comes from the distributed order index, so no single task sorts
     the table.
     """
-    n = df.count()
-    cut = math.floor(share * n)
+    n = df.count() if n is None else n
+    cut = baseline_size(n, share)
     order = [calendar.parse_created_at(F.col(time_col)).asc_nulls_last(), F.col(S.KEY).asc_nulls_last()]
     indexed = with_order_index(df, order, "_pos")
     return indexed.withColumn(side_col, F.when(F.col("_pos") < cut, F.lit("baseline"))

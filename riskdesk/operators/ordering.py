@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 _PART = "_order_part"
 _POS = "_order_pos"
 _UID = "_order_uid"
+_FP = "_order_fingerprint"
 _BUCKET = "_order_bucket"
 _OFFSET_BITS = 33  # monotonically_increasing_id keeps the partition in the upper bits
 
@@ -44,17 +45,20 @@ def with_order_index(df: DataFrame, order: list[Column], index_col: str,
                      num_partitions: int | None = None) -> DataFrame:
     """Add index_col, the 0-based position of each row in its group under ``order``.
 
-    Rows equal on the group and order keys get distinct, consecutive positions
-    in an unspecified order; callers use this only where such rows are
-    interchangeable. A row id taken at the scan breaks those ties, so even a
+    Ties on the order keys are broken by a hash of the whole row, so the
+    positions of distinct rows never depend on partitioning, input order or a
+    task being rerun. Only identical rows can swap places, which changes no
+    result. A row id taken at the scan breaks the remaining ties, so even a
     group of identical rows holding much of the table spreads over many tasks.
     The per-partition count table has at most groups x partitions rows, which
     is what gets broadcast.
     """
     group_cols = list(group_cols or [])
     parts = _partitions(df, num_partitions)
-    keyed = df.withColumn(_UID, F.monotonically_increasing_id())
-    sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order) + [F.col(_UID).asc()]
+    fingerprint = F.xxhash64(*[F.col(c) for c in df.columns])
+    keyed = df.withColumn(_FP, fingerprint).withColumn(_UID, F.monotonically_increasing_id())
+    sort_keys = ([F.col(g).asc_nulls_last() for g in group_cols] + list(order)
+                 + [F.col(_FP).asc(), F.col(_UID).asc()])
     ranged = (keyed.repartitionByRange(parts, *sort_keys)
               .sortWithinPartitions(*sort_keys)
               .withColumn(_PART, F.spark_partition_id())
@@ -69,7 +73,7 @@ def with_order_index(df: DataFrame, order: list[Column], index_col: str,
                             (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_start")).alias("_offset"))
     joined = _join_small(ranged, offsets, [*group_cols, _PART])
     return (joined.withColumn(index_col, (F.col("_offset") + F.col(_POS)).cast("long"))
-            .drop(_UID, _PART, _POS, "_offset"))
+            .drop(_FP, _UID, _PART, _POS, "_offset"))
 
 
 def with_running_totals(df: DataFrame, order: list[Column], value_cols: list[str],

@@ -12,6 +12,11 @@ model is read to the driver for that only when its node count is under a
 checked limit; bigger models are walked level by level with joins instead.
 Shapley contributions need per-row arithmetic over every leaf and run as an
 Arrow batch function with the compiled leaf paths broadcast once.
+
+Incomplete node rows are read as follows, the same way by every operator: a
+split without a threshold sends every row down its missing-value branch; a
+split with a missing or unknown child sends every row to the other child; a
+null missing_left means right; a leaf without a value adds 0.
 """
 
 from __future__ import annotations
@@ -46,7 +51,7 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.feature is None or self.feature < 0
+        return self.feature is None or self.feature == -1 or (self.feature < 0 and self.left is None)
 
 
 @dataclass
@@ -90,9 +95,32 @@ def load_ensembles(nodes: DataFrame, models: list[str] | None = None,
             left=r["left"], right=r["right"], missing_left=r["missing_left"],
             value=None if val is None or (isinstance(val, float) and math.isnan(val)) else val,
             cover=r["cover"] if r["cover"] is not None else 0.0, gain=r["gain"])
+    for ens in out.values():
+        for tree in ens.trees.values():
+            _normalise(tree)
     return out
 
 
+SPLICE = -2  # an internal node every row passes straight through to its only child
+
+
+def _normalise(tree: dict[int, Node]) -> None:
+    """Apply the incomplete-node rules so that every internal node has two children and a direction."""
+    for node in tree.values():
+        if node.is_leaf:
+            continue
+        kids = [c for c in (node.left, node.right) if c is not None and c in tree]
+        if len(kids) < 2:
+            node.feature, node.left, node.right = SPLICE, (kids[0] if kids else None), None
+            continue
+        if node.missing_left is None:
+            node.missing_left = False
+
+
+def _is_splice(node: Node) -> bool:
+    return node.feature == SPLICE
+
+
 def model_names(nodes: DataFrame) -> list[str]:
     return sorted(r[0] for r in nodes.select("model_name").distinct().collect())
 
@@ -110,10 +138,14 @@ def tree_expr(tree: dict[int, Node], features: list[Column], node_id: int = 0) -
     node = tree[node_id]
     if node.is_leaf:
         return F.lit(float(node.value if node.value is not None else 0.0))
-    x = features[node.feature]
+    if _is_splice(node):
+        return tree_expr(tree, features, node.left)
     left = tree_expr(tree, features, node.left)
     right = tree_expr(tree, features, node.right)
     missing_branch = left if node.missing_left else right
+    if node.threshold is None:
+        return missing_branch
+    x = features[node.feature]
     return F.when(_missing(x), missing_branch).when(x <= F.lit(float(node.threshold)), left).otherwise(right)
 
 
@@ -164,11 +196,13 @@ def score_by_join(features: DataFrame, nodes: DataFrame, model: str, feature_nam
     done = None
     for _ in range(max_depth):
         step = state.join(model_nodes, ["tree_id", "node_id"], "inner").checkpoint()
-        leaf = F.col("feature") < 0
-        finished = step.where(leaf).select("_rid", F.col("value").alias("_leaf"))
+        leaf = (F.col("feature") < 0) | (F.col("left").isNull() & F.col("right").isNull())
+        finished = step.where(leaf).select("_rid", F.coalesce(F.col("value"), F.lit(0.0)).alias("_leaf"))
         done = finished if done is None else done.unionByName(finished)
         x = F.element_at(F.col("_x"), F.col("feature") + 1)
-        nxt = (F.when(_missing(x), F.when(F.col("missing_left"), F.col("left")).otherwise(F.col("right")))
+        missing_branch = F.when(F.coalesce(F.col("missing_left"), F.lit(False)), F.col("left")).otherwise(F.col("right"))
+        nxt = (F.when(F.col("left").isNull(), F.col("right")).when(F.col("right").isNull(), F.col("left"))
+               .when(_missing(x) | F.col("threshold").isNull() | F.isnan(F.col("threshold")), missing_branch)
                .when(x <= F.col("threshold"), F.col("left")).otherwise(F.col("right")))
         state = step.where(~leaf).select("_rid", "_x", "tree_id", nxt.alias("node_id"))
         if state.isEmpty():
@@ -261,6 +295,9 @@ def leaf_paths(tree: dict[int, Node]) -> list[LeafPath]:
             out.append((float(node.value or 0.0), feats, [zero[f] for f in feats],
                         [conds[f] for f in feats]))
             return
+        if _is_splice(node):
+            walk(node.left, zero, conds)
+            return
         for child, went_left in ((node.left, True), (node.right, False)):
             ratio = (tree[child].cover / node.cover) if node.cover else 0.0
             z = dict(zero)
@@ -301,6 +338,9 @@ def shap_batch(x: np.ndarray, paths: list[LeafPath]) -> tuple[np.ndarray, np.nda
             col, miss = x[:, f], missing[:, f]
             ok = np.ones(n, dtype=bool)
             for thr, went_left, missing_left in conds:
+                if thr is None:
+                    ok &= missing_left == went_left
+                    continue
                 with np.errstate(invalid="ignore"):
                     side = col <= thr if went_left else col > thr
                 ok &= np.where(miss, missing_left == went_left, side)
