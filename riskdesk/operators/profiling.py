@@ -73,21 +73,27 @@ def value_counts(df: DataFrame, columns: list[str] | None = None, top_n: int = 1
                  wide_at: int = 200) -> DataFrame:
     """Frequencies per value; columns with ``wide_at`` or more distinct values keep the top ``top_n``.
 
-    The per-(column, value) counts are partially aggregated before the
-    shuffle. Ranking is a window per column over those counts; the top-n
-    filter on the rank lets Spark keep only the leading rows per task.
+    Per-(column, value) counts are partially aggregated before the shuffle.
+    Per-column totals come from a second small aggregation, so no window
+    ever spans all values of a column: narrow columns are ranked within at
+    most ``wide_at`` values, and wide ones (one customer holding many
+    tickets among millions of customers) go through a row_number <= top_n
+    filter that Spark plans as a per-task group limit before the shuffle.
     """
     columns = columns or _present(df, S.STRING_COLUMNS)
     counts = (_long(df, columns).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    per_column = Window.partitionBy("column_name")
-    ranked = counts.select(
-        "column_name", "value", "count",
-        (F.col("count") / F.sum("count").over(per_column)).alias("share"),
-        F.count(F.lit(1)).over(per_column).alias("_distinct"),
-        F.row_number().over(per_column.orderBy(F.col("count").desc(), F.col("value").asc()))
-        .cast("int").alias("rank"))
-    return ranked.where((F.col("_distinct") < wide_at) | (F.col("rank") <= top_n)).drop("_distinct")
+    totals = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("_distinct"),
+                                               F.sum("count").alias("_total"))
+    # One row per column: safe to broadcast.
+    sized = counts.join(F.broadcast(totals), "column_name")
+    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
+    ranked = sized.withColumn("rank", F.row_number().over(order).cast("int"))
+    narrow = ranked.where(F.col("_distinct") < wide_at)
+    wide = (sized.where(F.col("_distinct") >= wide_at)
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n))
+    out = narrow.unionByName(wide)
+    return out.select("column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share"), "rank")
 
 
 def _linear_quantile(values: Column, p: float) -> Column:
@@ -242,12 +248,15 @@ def skewness(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def duplicate_rows(df: DataFrame, key: str = S.KEY) -> DataFrame:
     """Exact-copy rows and repeated keys.
 
-    Rows are grouped on all columns (null equals null; NaN equals NaN as
-    Spark normalises it in grouping keys). Partial aggregation folds copies
-    map-side, so a large group of identical rows stays cheap.
+    Each row is reduced to its key and a SHA-256 digest of all its values
+    (serialised as JSON, so null equals null, NaN equals NaN and text is
+    compared exactly); only these short pairs are shuffled, after partial
+    aggregation folds copies map-side.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    per_row = df.select(F.col(key).alias("_key"), digest.alias("_digest")).groupBy("_key", "_digest").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy("_key").agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
     return per_key.agg(
         F.sum("_rows").cast("long").alias("row_count"),
         F.sum("_versions").cast("long").alias("distinct_rows"),
