@@ -12,14 +12,14 @@ UNRESOLVED = "unresolved"
 # line, no-break space, ogham space, the en quad to hair space block, line and
 # paragraph separators, narrow no-break space, medium mathematical space and
 # ideographic space.
-WHITE_SPACE_CLASS = r"\t\n\x0B\f\r\x1C-\x1F \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-_EDGE_WS = rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
-_WORD = rf"[^{WHITE_SPACE_CLASS}]+"
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                     "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_unicode(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(text, F.lit(WHITE_SPACE_CHARS))
 
 
 def combined_text(message: str = "initial_message", reply: str = "agent_first_reply",
@@ -31,5 +31,11 @@ def combined_text(message: str = "initial_message", reply: str = "agent_first_re
 
 
 def word_count(text: Column) -> Column:
-    """Number of maximal runs of non-white-space characters; null for null text."""
-    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+    """Number of maximal runs of non-white-space characters; null for null text.
+
+    Every white-space character becomes a plain space (translate, no regex),
+    the text is split on spaces and empty pieces are not counted.
+    """
+    spaced = F.translate(text, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    words = F.size(F.filter(F.split(spaced, " "), lambda piece: piece != ""))
+    return F.when(text.isNotNull(), words).cast("long")
