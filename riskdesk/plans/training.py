@@ -38,15 +38,12 @@ class AlignmentFailed(RuntimeError):
 def ingest_snapshot(spark: SparkSession, run: Run, table: str = "tickets", url: str | None = None) -> DataFrame:
     """Read the whole ticket table from the database and write it as the run's raw snapshot.
 
-    Returns one row: snapshot_path, row_count (observed while writing) and column_count.
+    Returns one row: snapshot_path, row_count (from the written files' footers) and column_count.
     """
-    from pyspark.sql import Observation
-
     tickets = jdbc.read_tickets_table(spark, table, url)
     path = run.path("ingestion", "raw_snapshot")
-    seen = Observation("snapshot")
-    stores.write_snapshot(tickets.observe(seen, F.count(F.lit(1)).alias("rows")), path)
-    rows = int(seen.get.get("rows", 0))
+    stores.write_snapshot(tickets, path)
+    rows = spark.read.parquet(path).count()
     return spark.createDataFrame([(path, rows, len(tickets.columns))],
                                  "snapshot_path string, row_count bigint, column_count int")
 
