@@ -36,6 +36,6 @@ def eda_report(spark: SparkSession, tickets: DataFrame, folder: str,
     rows = []
     for name, build in (sections or SECTIONS).items():
         path = f"{folder}/{name}"
-        build(tickets).write.mode("overwrite").parquet(path)
+        build(tickets).write.mode("errorifexists").parquet(path)
         rows.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(rows, "section string, rows bigint, path string")

@@ -86,8 +86,8 @@ def validate(tickets: DataFrame, run: Run) -> DataFrame:
     row = verdict.collect()[0]
     message = (f"missing columns: {row['missing_columns']}; all-null columns: {row['all_null_columns']}; "
                f"drift detected: {row['drift_detected']} in {row['drifted_columns']}")
-    verdict.withColumn("message", F.lit(message)).write.mode("overwrite").json(run.path("validation", "status"))
-    report.write.mode("overwrite").parquet(run.path("validation", "drift_report"))
+    verdict.withColumn("message", F.lit(message)).write.mode("errorifexists").json(run.path("validation", "status"))
+    report.write.mode("errorifexists").parquet(run.path("validation", "drift_report"))
     if row["status"] != "PASS":
         raise ValidationFailed(message)
     return verdict
@@ -145,8 +145,8 @@ def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_S
     if run is not None:
         path = run.path("transformation", "prepared")
         stores.write_splits(scaled, path)
-        dictionary.write.mode("overwrite").parquet(run.path("transformation", "dictionaries"))
-        scaler.write.mode("overwrite").parquet(run.path("transformation", "scaler"))
+        dictionary.write.mode("errorifexists").parquet(run.path("transformation", "dictionaries"))
+        scaler.write.mode("errorifexists").parquet(run.path("transformation", "scaler"))
         scaled = stores.read_split(tickets.sparkSession, path).select(
             S.KEY, "split", S.LABEL, "combined_text", *S.FEATURE_NAMES)
     return PreparedSet(scaled, dictionary, scaler, path)
@@ -167,11 +167,11 @@ def train_model(prepared: PreparedSet, spec: md.ModelSpec, run: Run | None = Non
     info = {"params": params, "model_path": None}
     if run is not None:
         info["model_path"] = run.path("models", spec.name)
-        model.write().overwrite().save(info["model_path"])
+        model.write().save(info["model_path"])
         if spec.kind == "boost":
             losses = md.boosting_loss_by_round(model, test, feature_cols)
             test.sparkSession.createDataFrame(list(enumerate(losses, start=1)), "rounds int, loss double") \
-                .write.mode("overwrite").parquet(run.path("models", f"{spec.name}_holdout_loss"))
+                .write.mode("errorifexists").parquet(run.path("models", f"{spec.name}_holdout_loss"))
     return scored, info
 
 
@@ -210,7 +210,7 @@ def train_tabular(prepared: PreparedSet, run: Run | None = None, gate: float = 0
                                                                                  "model_name")
     best = max(rows, key=lambda r: (r[4] or 0.0, r[5] or 0.0, [-ord(ch) for ch in r[0]])) if rows else None
     if run is not None:
-        board.write.mode("overwrite").parquet(run.path("models", "leaderboard"))
+        board.write.mode("errorifexists").parquet(run.path("models", "leaderboard"))
     if enforce and best is not None and (best[4] or 0.0) < gate:
         raise RecallBelowGate(f"best model {best[0]} has recall {best[4]} below {gate}")
     return board
@@ -268,7 +268,7 @@ def train_fusion(prepared: PreparedSet, vectors: DataFrame, run: Run | None = No
         metrics = evaluate(scored)
         run.log_model(spec.name, metrics, info["params"], info["model_path"])
         report = ev.classification_report(ev.confusion_matrix(scored.withColumn("model_name", F.lit(spec.name))))
-        report.write.mode("overwrite").parquet(run.path("fusion", "classification_report"))
+        report.write.mode("errorifexists").parquet(run.path("fusion", "classification_report"))
     return scored
 
 

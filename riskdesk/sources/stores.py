@@ -1,4 +1,8 @@
-"""Keyed Parquet stores for prepared splits and text vectors."""
+"""Keyed Parquet stores for prepared splits and text vectors.
+
+Writers refuse an existing path rather than replace it: each run writes into
+folders of its own.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from riskdesk import schema as S
 
 def write_splits(prepared: DataFrame, path: str, split_col: str = "split") -> None:
     """Features, label and text keyed by ticket_id, stored in one folder per split value."""
-    prepared.write.mode("overwrite").partitionBy(split_col).parquet(path)
+    prepared.write.mode("errorifexists").partitionBy(split_col).parquet(path)
 
 
 def read_split(spark: SparkSession, path: str, split: str | None = None, split_col: str = "split") -> DataFrame:
@@ -22,7 +26,7 @@ def read_split(spark: SparkSession, path: str, split: str | None = None, split_c
 def write_embeddings(vectors: DataFrame, path: str, key: str = S.KEY) -> None:
     """(key, embedding array<float>) rows as Parquet; floats are stored bit for bit."""
     vectors.select(key, F.col("embedding").cast("array<float>").alias("embedding")) \
-        .write.mode("overwrite").parquet(path)
+        .write.mode("errorifexists").parquet(path)
 
 
 def read_embeddings(spark: SparkSession, path: str) -> DataFrame:
@@ -30,4 +34,4 @@ def read_embeddings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
