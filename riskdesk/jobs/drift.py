@@ -51,7 +51,7 @@ def validate_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return va.validate_quality(read_tickets(spark, base_dir))
 
 
-# DuckDB reference SQL for the validation jobs (tests compare the jobs with it).
+# DuckDB SQL stating what the validation jobs return (tests compare the jobs with it).
 VALIDATE_SCHEMA_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, '{t}' AS expected_type, TRUE AS present, '{t}' AS actual_type, "
     f"TRUE AS type_ok, TRUE AS passed" for c, t in S.TICKET_COLUMNS)

@@ -83,7 +83,7 @@ def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL for the jobs above (tests compare the jobs with it).
+# DuckDB SQL stating what the jobs above return (tests compare the jobs with it).
 # ---------------------------------------------------------------------------
 
 

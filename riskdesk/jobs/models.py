@@ -93,7 +93,7 @@ def review_queue(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL,
     return queue(read_tickets(spark, base_dir), _nodes(spark, base_dir), model, k)
 
 
-# DuckDB reference SQL for feature_importance (tests compare the job with it).
+# DuckDB SQL stating what feature_importance returns (tests compare the job with it).
 FEATURE_IMPORTANCE_SQL = """
 WITH n AS (SELECT DISTINCT model_name, tree_id, node_id, feature, gain FROM risk_trees WHERE feature >= 0),
 f AS (SELECT model_name, feature, COUNT(*) AS splits, SUM(coalesce(gain, 0)) AS total_gain FROM n GROUP BY ALL),

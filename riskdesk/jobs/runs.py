@@ -18,7 +18,7 @@ def select_best_model(spark: SparkSession, base_dir: str, gate: float = 0.80) ->
     return runs.enforce_gate(best)
 
 
-# DuckDB reference SQL for the jobs above (tests compare the jobs with it).
+# DuckDB SQL stating what the jobs above return (tests compare the jobs with it).
 LOAD_LATEST_RUN_SQL = """
 WITH f AS (SELECT * FROM training_runs WHERE finished_at IS NOT NULL),
 latest AS (SELECT arg_max(run_id, started_at) AS run_id FROM f)

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that state what the jobs return.
+"""Shared pieces of the DuckDB SQL that states what the jobs return.
 
-The reference SQL runs over views named after the tables (tickets,
+The SQL runs over views named after the tables (tickets,
 risk_trees, training_runs) and is used by the tests to check the Spark jobs.
 """
 

@@ -1,10 +1,10 @@
-"""The ticket contract: columns, types, roles and the model's feature order."""
+"""The declared ticket schema: columns, types, roles and the model's feature order."""
 
 from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# The 20 ticket columns in contract order with their Spark types.
+# The 20 ticket columns in declared order with their Spark types.
 TICKET_COLUMNS: list[tuple[str, str]] = [
     ("ticket_id", "string"),
     ("created_at", "string"),
