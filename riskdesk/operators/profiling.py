@@ -126,7 +126,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None,
-                           relative_sd: float = 0.02) -> DataFrame:
+                           relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per string column."""
     columns = columns or _present(df, S.STRING_COLUMNS)
     row = df.agg(*[F.approx_count_distinct(F.col(c), relative_sd).alias(c) for c in columns])
