@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskdesk import schema as S
+from riskdesk.jobs import features
+from riskdesk.jobs import sql_fragments as Q
 from riskdesk.functions import labels
 from riskdesk.operators import evaluation as ev
 from riskdesk.operators import features as ft
@@ -106,3 +108,144 @@ SELECT model_name, ['customer_segment', 'product_area', 'issue_type', 'priority'
        CAST(splits AS BIGINT) AS splits, total_gain, importance, rank
 FROM k WHERE rank <= 20
 """
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating what the scoring and evaluation jobs return. A recursive
+# walk of the node table gives every (ticket row, model, tree) its leaf; leaf
+# values are added in tree order, as the scoring expression adds them.
+# ---------------------------------------------------------------------------
+
+_FEATURE_LIST = ", ".join(S.FEATURE_NAMES)
+_SERVING_ROWS = features.SERVING_FEATURES_SQL.replace(
+    "SELECT ticket_id,", f"SELECT ticket_id, {Q.LABEL} AS escalated, {Q.CREATED_TS} AS created_ts,", 1)
+
+WALKED_LEAVES_SQL = f"""
+WITH RECURSIVE
+f AS (SELECT row_number() OVER () AS rid, ticket_id, escalated, CAST(created_ts AS DATE) AS day,
+             [{_FEATURE_LIST}] AS x
+      FROM ({_SERVING_ROWS}) s),
+n AS (SELECT DISTINCT model_name, tree_id, node_id, feature, threshold, "left", "right", missing_left, value
+      FROM risk_trees),
+walk AS (
+    SELECT f.rid, n.model_name, n.tree_id, n.node_id FROM f CROSS JOIN n WHERE n.node_id = 0
+    UNION ALL
+    SELECT w.rid, w.model_name, w.tree_id,
+           CASE WHEN f.x[n.feature + 1] IS NULL OR isnan(f.x[n.feature + 1])
+                THEN CASE WHEN n.missing_left THEN n."left" ELSE n."right" END
+                WHEN f.x[n.feature + 1] <= n.threshold THEN n."left" ELSE n."right" END
+    FROM walk w
+    JOIN n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+    JOIN f ON f.rid = w.rid
+    WHERE n.feature >= 0),
+leaves AS (
+    SELECT w.rid, w.model_name, w.tree_id, n.value
+    FROM walk w JOIN n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+    WHERE n.feature < 0),
+margins AS (
+    SELECT rid, model_name, list_reduce(list(value ORDER BY tree_id), lambda a, b: a + b) AS margin
+    FROM leaves GROUP BY rid, model_name),
+scores AS (
+    SELECT f.rid, f.ticket_id, f.escalated, f.day, m.model_name, m.margin,
+           1.0 / (1.0 + exp(-m.margin)) AS probability
+    FROM margins m JOIN f ON f.rid = m.rid)
+"""
+
+RISK_SCORE_SQL = WALKED_LEAVES_SQL + """
+SELECT ticket_id, model_name, margin, probability FROM scores WHERE model_name = 'boost_balanced'
+"""
+
+RISK_LEVEL_SQL = WALKED_LEAVES_SQL + """
+SELECT ticket_id, round(probability, 4) AS risk_score,
+       CASE WHEN probability > 0.75 THEN 'Critical' WHEN probability > 0.5 THEN 'High'
+            WHEN probability > 0.2 THEN 'Medium' ELSE 'Low' END AS risk_level,
+       probability > 0.5 AS escalated
+FROM scores WHERE model_name = 'boost_balanced'
+"""
+
+_CONFUSION = """
+confusion AS (
+    SELECT model_name,
+           CAST(COUNT(*) FILTER (WHERE escalated = 0 AND NOT probability > 0.5) AS BIGINT) AS tn,
+           CAST(COUNT(*) FILTER (WHERE escalated = 0 AND probability > 0.5) AS BIGINT) AS fp,
+           CAST(COUNT(*) FILTER (WHERE escalated = 1 AND NOT probability > 0.5) AS BIGINT) AS fn,
+           CAST(COUNT(*) FILTER (WHERE escalated = 1 AND probability > 0.5) AS BIGINT) AS tp
+    FROM scores GROUP BY model_name)"""
+
+_METRICS = """
+metrics AS (
+    SELECT model_name,
+           round(coalesce((tp + tn) / NULLIF(CAST(tp + tn + fp + fn AS DOUBLE), 0), 0), 4) AS accuracy,
+           round(coalesce(tp / NULLIF(CAST(tp + fp AS DOUBLE), 0), 0), 4) AS precision,
+           round(coalesce(tp / NULLIF(CAST(tp + fn AS DOUBLE), 0), 0), 4) AS recall,
+           round(coalesce(2 * tp / NULLIF(CAST(2 * tp + fp + fn AS DOUBLE), 0), 0), 4) AS f1
+    FROM confusion)"""
+
+_AUC = """
+ranked AS (
+    SELECT model_name, escalated,
+           rank() OVER (PARTITION BY model_name ORDER BY probability)
+           + (COUNT(*) OVER (PARTITION BY model_name, probability) - 1) / 2.0 AS midrank
+    FROM scores),
+auc AS (
+    SELECT model_name, CAST(COUNT(*) FILTER (WHERE escalated = 1) AS BIGINT) AS positives,
+           CAST(COUNT(*) FILTER (WHERE escalated = 0) AS BIGINT) AS negatives,
+           CASE WHEN COUNT(*) FILTER (WHERE escalated = 1) > 0 AND COUNT(*) FILTER (WHERE escalated = 0) > 0
+                THEN (SUM(midrank) FILTER (WHERE escalated = 1)
+                      - COUNT(*) FILTER (WHERE escalated = 1) * (COUNT(*) FILTER (WHERE escalated = 1) + 1) / 2.0)
+                     / (CAST(COUNT(*) FILTER (WHERE escalated = 1) AS DOUBLE) * COUNT(*) FILTER (WHERE escalated = 0))
+           END AS roc_auc
+    FROM ranked GROUP BY model_name)"""
+
+CONFUSION_MATRIX_SQL = WALKED_LEAVES_SQL + "," + _CONFUSION + "\nSELECT * FROM confusion"
+
+BINARY_METRICS_SQL = WALKED_LEAVES_SQL + "," + _CONFUSION + "," + _METRICS + "\nSELECT * FROM metrics"
+
+ROC_AUC_SQL = WALKED_LEAVES_SQL + "," + _AUC + "\nSELECT * FROM auc"
+
+CLASSIFICATION_REPORT_SQL = WALKED_LEAVES_SQL + "," + _CONFUSION + """,
+c AS (SELECT model_name, tn, fp, fn, tp, tn + fp + fn + tp AS n, tp + fn AS s1, tn + fp AS s0,
+             coalesce(tn / NULLIF(CAST(tn + fn AS DOUBLE), 0), 0) AS p0, coalesce(tn / NULLIF(CAST(tn + fp AS DOUBLE), 0), 0) AS r0,
+             coalesce(2 * tn / NULLIF(CAST(2 * tn + fn + fp AS DOUBLE), 0), 0) AS f0,
+             coalesce(tp / NULLIF(CAST(tp + fp AS DOUBLE), 0), 0) AS p1, coalesce(tp / NULLIF(CAST(tp + fn AS DOUBLE), 0), 0) AS r1,
+             coalesce(2 * tp / NULLIF(CAST(2 * tp + fp + fn AS DOUBLE), 0), 0) AS f1
+      FROM confusion)
+SELECT model_name, '0' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, s0 AS support FROM c
+UNION ALL SELECT model_name, '1', p1, r1, f1, s1 FROM c
+UNION ALL SELECT model_name, 'accuracy', NULL, NULL, coalesce((tp + tn) / NULLIF(CAST(n AS DOUBLE), 0), 0), n FROM c
+UNION ALL SELECT model_name, 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM c
+UNION ALL SELECT model_name, 'weighted avg', coalesce((p0 * s0 + p1 * s1) / NULLIF(CAST(n AS DOUBLE), 0), 0),
+                 coalesce((r0 * s0 + r1 * s1) / NULLIF(CAST(n AS DOUBLE), 0), 0),
+                 coalesce((f0 * s0 + f1 * s1) / NULLIF(CAST(n AS DOUBLE), 0), 0), n FROM c
+"""
+
+COMPARE_SAVED_MODELS_SQL = WALKED_LEAVES_SQL + "," + _CONFUSION + "," + _METRICS + "," + _AUC + """
+SELECT m.model_name, accuracy, precision, recall, f1, round(roc_auc, 4) AS roc_auc,
+       CAST(row_number() OVER (ORDER BY recall DESC, round(roc_auc, 4) DESC NULLS LAST, m.model_name) AS INTEGER) AS rank,
+       row_number() OVER (ORDER BY recall DESC, round(roc_auc, 4) DESC NULLS LAST, m.model_name) = 1 AS selected,
+       row_number() OVER (ORDER BY recall DESC, round(roc_auc, 4) DESC NULLS LAST, m.model_name) = 1
+         AND recall >= 0.8 AS passes_gate
+FROM metrics m JOIN auc a ON a.model_name = m.model_name
+"""
+
+HOLDOUT_LOSS_SQL = WALKED_LEAVES_SQL + """,
+per_tree AS (
+    SELECT l.rid, l.model_name, l.tree_id, f.escalated,
+           SUM(l.value) OVER (PARTITION BY l.rid, l.model_name ORDER BY l.tree_id) AS margin
+    FROM leaves l JOIN f ON f.rid = l.rid WHERE l.model_name LIKE 'boost%')
+SELECT model_name, CAST(tree_id + 1 AS INTEGER) AS rounds,
+       AVG(CASE WHEN escalated = 1 THEN ln(1 + exp(-margin)) ELSE ln(1 + exp(margin)) END) AS log_loss
+FROM per_tree GROUP BY model_name, tree_id
+"""
+
+REVIEW_QUEUE_SQL = WALKED_LEAVES_SQL + """,
+daily AS (SELECT day, CAST(COUNT(*) FILTER (WHERE escalated = 1) AS BIGINT) AS day_escalations
+          FROM scores WHERE model_name = 'boost_balanced' AND day IS NOT NULL GROUP BY day),
+top AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY probability DESC, ticket_id) AS INTEGER) AS rank,
+               ticket_id, probability, escalated
+        FROM scores WHERE model_name = 'boost_balanced' AND day IS NOT NULL AND probability > 0.5
+        QUALIFY rank <= 10)
+SELECT t.day, t.rank, t.ticket_id, t.probability, t.escalated, d.day_escalations,
+       SUM(t.escalated) OVER (PARTITION BY t.day) / NULLIF(CAST(d.day_escalations AS DOUBLE), 0) AS caught_share
+FROM top t JOIN daily d ON d.day = t.day
+"""
