@@ -114,6 +114,10 @@ FROM k WHERE rank <= 20
 # DuckDB SQL stating what the scoring and evaluation jobs return. A recursive
 # walk of the node table gives every (ticket row, model, tree) its leaf; leaf
 # values are added in tree order, as the scoring expression adds them.
+# Incomplete nodes are read as the scoring operator reads them: a missing
+# child sends rows to the other child, a split without threshold sends them
+# down the missing-value branch, a null missing_left means right and a leaf
+# without value adds 0.
 # ---------------------------------------------------------------------------
 
 _FEATURE_LIST = ", ".join(S.FEATURE_NAMES)
@@ -125,23 +129,31 @@ WITH RECURSIVE
 f AS (SELECT row_number() OVER () AS rid, ticket_id, escalated, CAST(created_ts AS DATE) AS day,
              [{_FEATURE_LIST}] AS x
       FROM ({_SERVING_ROWS}) s),
-n AS (SELECT DISTINCT model_name, tree_id, node_id, feature, threshold, "left", "right", missing_left, value
-      FROM risk_trees),
+n0 AS (SELECT DISTINCT model_name, tree_id, node_id, feature, threshold, "left", "right", missing_left, value
+       FROM risk_trees),
+n AS (SELECT a.*,
+             EXISTS (SELECT 1 FROM n0 b WHERE b.model_name = a.model_name AND b.tree_id = a.tree_id
+                                         AND b.node_id = a."left") AS has_left,
+             EXISTS (SELECT 1 FROM n0 b WHERE b.model_name = a.model_name AND b.tree_id = a.tree_id
+                                         AND b.node_id = a."right") AS has_right
+      FROM n0 a),
 walk AS (
     SELECT f.rid, n.model_name, n.tree_id, n.node_id FROM f CROSS JOIN n WHERE n.node_id = 0
     UNION ALL
     SELECT w.rid, w.model_name, w.tree_id,
-           CASE WHEN f.x[n.feature + 1] IS NULL OR isnan(f.x[n.feature + 1])
-                THEN CASE WHEN n.missing_left THEN n."left" ELSE n."right" END
+           CASE WHEN NOT n.has_left THEN n."right" WHEN NOT n.has_right THEN n."left"
+                WHEN n.threshold IS NULL OR isnan(n.threshold)
+                     OR f.x[n.feature + 1] IS NULL OR isnan(f.x[n.feature + 1])
+                THEN CASE WHEN coalesce(n.missing_left, FALSE) THEN n."left" ELSE n."right" END
                 WHEN f.x[n.feature + 1] <= n.threshold THEN n."left" ELSE n."right" END
     FROM walk w
     JOIN n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
     JOIN f ON f.rid = w.rid
-    WHERE n.feature >= 0),
+    WHERE n.feature >= 0 AND (n.has_left OR n.has_right)),
 leaves AS (
-    SELECT w.rid, w.model_name, w.tree_id, n.value
+    SELECT w.rid, w.model_name, w.tree_id, coalesce(n.value, 0.0) AS value
     FROM walk w JOIN n ON n.model_name = w.model_name AND n.tree_id = w.tree_id AND n.node_id = w.node_id
-    WHERE n.feature < 0),
+    WHERE n.feature < 0 OR NOT (n.has_left OR n.has_right)),
 margins AS (
     SELECT rid, model_name, list_reduce(list(value ORDER BY tree_id), lambda a, b: a + b) AS margin
     FROM leaves GROUP BY rid, model_name),

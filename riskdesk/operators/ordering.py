@@ -1,9 +1,10 @@
 """Positions and running totals over a total order, without a single-task window.
 
 A window with an ORDER BY but no PARTITION BY runs in one task. These helpers
-range-partition the rows on the sort key instead, count each partition, and
-turn the (small, one row per partition) counts into offsets that are joined
-back by broadcast. Every task then works on one slice of the order.
+range-partition the rows on the sort key instead, checkpoint the sorted slices,
+count each partition, and turn the (small, one row per partition) counts into
+offsets that are joined back by broadcast. Every task then works on one slice
+of the order.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskdesk.session import checkpoint_root
+
 _PART = "_order_part"
 _POS = "_order_pos"
 _UID = "_order_uid"
@@ -59,8 +62,13 @@ def with_order_index(df: DataFrame, order: list[Column], index_col: str,
     keyed = df.withColumn(_FP, fingerprint).withColumn(_UID, F.monotonically_increasing_id())
     sort_keys = ([F.col(g).asc_nulls_last() for g in group_cols] + list(order)
                  + [F.col(_FP).asc(), F.col(_UID).asc()])
-    ranged = (keyed.repartitionByRange(parts, *sort_keys)
-              .sortWithinPartitions(*sort_keys)
+    # Range bounds come from sampling, and a second evaluation could sample
+    # differently. The sorted slices are checkpointed once, so the partition
+    # counts and the rows read the very same partitions, also after a lost
+    # executor.
+    checkpoint_root(df.sparkSession)
+    sorted_rows = keyed.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys).checkpoint(eager=True)
+    ranged = (sorted_rows
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.col(_PART).cast("long"), _OFFSET_BITS)))

@@ -66,10 +66,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(normalise(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(df, base_dir: str, sql: str, tol: float = 1e-9) -> None:
+def assert_same_rows(df, base_dir: str, sql: str, tol: float = 1e-9, ignore: tuple = ()) -> None:
+    """Same rows in any order; ``ignore`` names columns left out (where ties make them free)."""
     s_names, s_rows = spark_rows(df)
     d_names, d_rows = duckdb_rows(base_dir, sql)
     assert s_names == d_names, (s_names, d_names)
+    keep = [i for i, n in enumerate(s_names) if n not in ignore]
+    s_rows = [tuple(r[i] for i in keep) for r in s_rows]
+    d_rows = [tuple(r[i] for i in keep) for r in d_rows]
     assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
     s_sorted, d_sorted = sorted(s_rows, key=_sort_key), sorted(d_rows, key=_sort_key)
     for s, d in zip(s_sorted, d_sorted):
