@@ -120,8 +120,9 @@ def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_S
 
     The summary is filled before the text is combined, so a missing summary
     reads 'unresolved' in training exactly as in serving. Dictionaries are
-    fitted on all rows, the scaler on train rows only. The split assignment is
-    checkpointed so that the scaler and the written table see the same rows.
+    fitted on all rows, the scaler on train rows only. The split assignment
+    reads checkpointed sorted slices, so the scaler and the written table see
+    the same assignment.
     """
     rows = engineered(tickets)
     dictionary = ft.label_encode_fit(rows).cache()
@@ -137,9 +138,9 @@ def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_S
         F.col("is_unresolved").cast("double"),
         F.col("created_year").cast("double"), F.col("created_month").cast("double"),
         F.col("weekday_num").cast("double"))
-    ft_checkpoint = ft.stratified_sides(feats, S.LABEL, seed, test_share).checkpoint()
-    scaler = ft.fit_scaler(ft_checkpoint.where(F.col("split") == "train")).cache()
-    scaled = ft.apply_scaler(ft_checkpoint, scaler).select(
+    split = ft.stratified_sides(feats, S.LABEL, seed, test_share)
+    scaler = ft.fit_scaler(split.where(F.col("split") == "train")).cache()
+    scaled = ft.apply_scaler(split, scaler).select(
         S.KEY, "split", F.col(S.LABEL).cast("int").alias(S.LABEL), "combined_text", *S.FEATURE_NAMES)
     path = None
     if run is not None:
