@@ -252,25 +252,31 @@ def feature_importance(nodes: DataFrame, feature_names: list[str] | None = None,
 
 def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL,
                  models: list[str] | None = None) -> DataFrame:
-    """Mean log-loss after each round t (trees with tree_id < t) per model, in one aggregation."""
+    """Mean log-loss after each round t (trees with tree_id < t) per model.
+
+    Each tree is evaluated once per row into an array of leaf values; a fold
+    over that array gives the margin after every round, and the rows are
+    exploded to (model, round) and averaged with partial aggregation.
+    Expression size grows with the number of trees, not its square.
+    """
     models = models or [m for m in model_names(nodes) if m.startswith("boost")]
+    if not models:
+        return features.sparkSession.createDataFrame([], "model_name string, rounds int, log_loss double")
     ens = load_ensembles(nodes, models)
     feats = feature_columns()
-    y = F.col(label).cast("double")
-    aggs, rows = [], []
-    for mi, m in enumerate(models):
-        e = ens[m]
-        margin = F.lit(0.0)
-        for t in e.tree_ids:
-            margin = margin + tree_expr(e.trees[t], feats)
-            loss = y * softplus(-margin) + (F.lit(1.0) - y) * softplus(margin)
-            col = f"_m{mi}_t{t}"
-            aggs.append(F.avg(loss).alias(col))
-            rows.append(F.struct(F.lit(m).alias("model_name"), F.lit(t + 1).alias("rounds"),
-                                 F.col(col).alias("log_loss")))
-    if not rows:
-        return features.sparkSession.createDataFrame([], "model_name string, rounds int, log_loss double")
-    return features.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    per_model = [F.struct(F.lit(m).alias("model_name"),
+                          F.array(*[tree_expr(ens[m].trees[t], feats) for t in ens[m].tree_ids]).alias("leaves"))
+                 for m in models]
+    rows = features.select(F.col(label).cast("double").alias("_y"), F.explode(F.array(*per_model)).alias("_m"))
+    running = F.aggregate(
+        F.col("_m.leaves"), F.array().cast("array<double>"),
+        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
+    margins = rows.select("_y", F.col("_m.model_name").alias("model_name"),
+                          F.posexplode(running).alias("_round", "_margin"))
+    y, m = F.col("_y"), F.col("_margin")
+    loss = y * softplus(-m) + (F.lit(1.0) - y) * softplus(m)
+    return (margins.groupBy("model_name", "_round").agg(F.avg(loss).alias("log_loss"))
+            .select("model_name", (F.col("_round") + 1).cast("int").alias("rounds"), "log_loss"))
 
 
 # ---------------------------------------------------------------------------
