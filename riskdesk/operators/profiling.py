@@ -127,10 +127,17 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None,
                            relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per string column."""
+    """HyperLogLog++ estimate of distinct non-null values per string column.
+
+    One sketch per column over the long (column, value) view: tasks build
+    partial sketches and only those small sketches are shuffled and merged.
+    """
     columns = columns or _present(df, S.STRING_COLUMNS)
-    row = df.agg(*[F.approx_count_distinct(F.col(c), relative_sd).alias(c) for c in columns])
-    return _unpivot_one_row(row, columns, "distinct_estimate", "long")
+    estimates = (_long(df, columns).where(F.col("value").isNotNull())
+                 .groupBy("column_name").agg(F.approx_count_distinct("value", relative_sd).alias("_n")))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(estimates, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("distinct_estimate"))
 
 
 def _unpivot_one_row(row: DataFrame, columns: list[str], value_name: str, value_type: str) -> DataFrame:

@@ -50,3 +50,25 @@ def test_value_counts_keep_top_ten_of_wide_columns(spark):
     rows = [{"ticket_id": f"T{i}", "customer_id": "HOT" if i % 3 == 0 else f"C{i}"} for i in range(600)]
     got = [r for r in pr.value_counts(tickets(spark, rows), ["customer_id"]).collect()]
     assert len(got) == 10 and min(got, key=lambda r: r["rank"])["value"] == "HOT"
+
+
+def test_distinct_estimates_within_five_percent(spark, sf001):
+    t = spark.read.parquet(f"{sf001}/tickets.parquet")
+    exact = {r[0]: r[1] for r in pr.distinct_counts(t).collect()}
+    estimate = {r[0]: r[1] for r in pr.approx_distinct_counts(t).collect()}
+    assert set(exact) == set(estimate)
+    for column, n in exact.items():
+        assert abs(estimate[column] - n) <= 0.05 * n
+
+
+def test_approximate_quartiles_within_rank_error(spark, sf001):
+    t = spark.read.parquet(f"{sf001}/tickets.parquet")
+    values = {c: sorted(r[0] for r in t.select(c).collect() if r[0] is not None and r[0] == r[0])
+              for c in S.NUMERICAL_COLUMNS}
+    for r in pr.approx_quartiles(t).collect():
+        data = values[r["column_name"]]
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            assert q in data
+            below = sum(1 for v in data if v < q) / len(data)
+            at_or_below = sum(1 for v in data if v <= q) / len(data)
+            assert below <= p + 0.01 and at_or_below >= p - 0.01
