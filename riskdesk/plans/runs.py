@@ -74,3 +74,12 @@ def read_run_log(spark: SparkSession, root: str | None = None) -> DataFrame:
     per_run = Window.partitionBy("run_id")
     return (log.withColumn("finished_at", F.max("finished_at").over(per_run))
             .where(F.col("model_name") != "_run"))
+
+
+def load_run_models(run_rows: DataFrame) -> dict:
+    """The saved pipeline models named by a run's log rows, loaded once by model name."""
+    from pyspark.ml import PipelineModel
+
+    paths = {r["model_name"]: r["model_path"] for r in run_rows.select("model_name", "model_path").collect()
+             if r["model_path"]}
+    return {name: PipelineModel.load(path) for name, path in paths.items()}
