@@ -175,3 +175,44 @@ SELECT ticket_id,
             THEN 'baseline' ELSE 'current' END AS side
 FROM tickets
 """
+
+_SIDED_SQL = f"""
+WITH o AS (
+    SELECT *, CASE WHEN row_number() OVER (ORDER BY {Q.CREATED_TS} NULLS LAST, ticket_id)
+                        <= floor(0.8 * COUNT(*) OVER ()) THEN 'baseline' ELSE 'current' END AS side
+    FROM tickets)"""
+
+LABEL_ENCODE_APPLY_SQL = _SIDED_SQL + f""",
+b AS (SELECT *, month({Q.CREATED_TS}) AS m FROM o WHERE side = 'baseline'),
+v AS (
+    SELECT 'customer_segment' AS column_name, customer_segment AS value, NULL::DOUBLE AS num FROM b
+    UNION ALL SELECT 'product_area', product_area, NULL FROM b
+    UNION ALL SELECT 'issue_type', issue_type, NULL FROM b
+    UNION ALL SELECT 'sla_plan', sla_plan, NULL FROM b
+    UNION ALL SELECT 'created_month', CAST(m AS VARCHAR), m FROM b),
+d AS (SELECT DISTINCT column_name, value, num FROM v),
+codes AS (
+    SELECT column_name, value,
+           CASE WHEN value IS NOT NULL
+                THEN row_number() OVER (PARTITION BY column_name, value IS NULL ORDER BY num, value) - 1
+                ELSE COUNT(value) OVER (PARTITION BY column_name) END AS code
+    FROM d),
+c AS (SELECT *, CAST(month({Q.CREATED_TS}) AS VARCHAR) AS m FROM o WHERE side = 'current')
+SELECT c.ticket_id,
+       CAST(coalesce((SELECT code FROM codes WHERE column_name = 'customer_segment' AND value IS NOT DISTINCT FROM c.customer_segment), 0) AS INTEGER) AS customer_segment,
+       CAST(coalesce((SELECT code FROM codes WHERE column_name = 'product_area' AND value IS NOT DISTINCT FROM c.product_area), 0) AS INTEGER) AS product_area,
+       CAST(coalesce((SELECT code FROM codes WHERE column_name = 'issue_type' AND value IS NOT DISTINCT FROM c.issue_type), 0) AS INTEGER) AS issue_type,
+       CAST(coalesce((SELECT code FROM codes WHERE column_name = 'sla_plan' AND value IS NOT DISTINCT FROM c.sla_plan), 0) AS INTEGER) AS sla_plan,
+       CAST(coalesce((SELECT code FROM codes WHERE column_name = 'created_month' AND value IS NOT DISTINCT FROM c.m), 0) AS INTEGER) AS created_month
+FROM c
+"""
+
+_SCALED = [f for f in S.FEATURE_NAMES if f not in S.UNSCALED_FEATURES]
+STANDARD_SCALE_SQL = _SIDED_SQL.replace("FROM tickets)", f"FROM ({SERVING_FEATURES_SQL.replace('SELECT ticket_id,', 'SELECT ticket_id, created_at,', 1)}) s)", 1) + """,
+fig AS (SELECT """ + ", ".join(
+    f"AVG({f}) FILTER (WHERE side = 'baseline') AS m_{f}, "
+    f"coalesce(NULLIF(STDDEV_POP({f}) FILTER (WHERE side = 'baseline'), 0), 1) AS s_{f}" for f in _SCALED) + """ FROM o)
+SELECT ticket_id, CASE WHEN side = 'baseline' THEN 'train' ELSE 'test' END AS split, """ + ", ".join(
+    f"({f} - m_{f}) / s_{f} AS {f}" if f in _SCALED else f for f in S.FEATURE_NAMES) + """
+FROM o, fig
+"""

@@ -229,3 +229,19 @@ for _i, (_c, _t) in enumerate(S.TICKET_COLUMNS):
                           .replace(f"POS_{_c} ", f"{_i + 1} ")
                           .replace(f"'TYPE_{_c}'", f"'{_t}'")
                           .replace(f"'KIND_{_c}'", "'numeric'" if _t in ("double", "bigint") else "'categorical'"))
+
+def _features_sql() -> str:
+    from riskdesk.jobs.features import SERVING_FEATURES_SQL
+
+    return SERVING_FEATURES_SQL.replace("SELECT ticket_id,", f"SELECT ticket_id, CAST({Q.LABEL} AS DOUBLE) AS escalated,", 1)
+
+
+TARGET_CORRELATION_SQL = (
+    "WITH t AS (SELECT * FROM (" + _features_sql() + ")),\n"
+    "p AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{f}' AS feature, {i} AS idx, COUNT(*) AS n, regr_sxy(escalated, {f}) AS sxy, "
+        f"regr_sxx(escalated, {f}) AS sxx, regr_syy(escalated, {f}) AS syy FROM t WHERE {f} IS NOT NULL"
+        for i, f in enumerate(S.FEATURE_NAMES)) + ")\n"
+    "SELECT feature, correlation, CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, idx) AS INTEGER) "
+    "AS rank FROM (SELECT feature, idx, CASE WHEN n < 2 OR sxx <= 0 OR syy <= 0 THEN NULL "
+    "ELSE GREATEST(-1.0, LEAST(1.0, sxy / sqrt(sxx * syy))) END AS correlation FROM p) QUALIFY rank <= 20")
