@@ -87,7 +87,7 @@ def with_order_index(df: DataFrame, order: list[Column], index_col: str,
 def with_running_totals(df: DataFrame, order: list[Column], value_cols: list[str],
                         group_cols: list[str] | None = None, prefix: str = "cum_",
                         index_col: str | None = None, bucket_rows: int = 1 << 16,
-                        num_partitions: int | None = None) -> DataFrame:
+                        num_partitions: int | None = None, lag_cols: list[str] | None = None) -> DataFrame:
     """Add ``prefix + v``: the sum of v over the group's rows up to and including this one.
 
     Meant for tables with one row per distinct order value in each group
@@ -96,23 +96,32 @@ def with_running_totals(df: DataFrame, order: list[Column], value_cols: list[str
     totals become offsets (a table of about rows / bucket_rows entries, joined
     by broadcast) and a window inside each bucket adds the rest, so no task
     holds more than one bucket. Optionally keeps the 0-based position as
-    ``index_col``.
+    ``index_col``, and adds ``prev_c`` for each of ``lag_cols``: the value of
+    the previous row of the group (carried across bucket edges by the bucket
+    table, so no self-join is needed).
     """
     group_cols = list(group_cols or [])
+    lag_cols = list(lag_cols or [])
     idx = index_col or "_run_idx"
     indexed = (with_order_index(df, order, idx, group_cols, num_partitions)
                .withColumn(_BUCKET, F.floor(F.col(idx) / F.lit(bucket_rows)).cast("long")))
     totals = indexed.groupBy(*group_cols, _BUCKET).agg(
-        *[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    before = _window(group_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, _BUCKET, *[
-        F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+        *[F.sum(v).alias(f"_t_{v}") for v in value_cols],
+        *[F.max_by(c, idx).alias(f"_last_{c}") for c in lag_cols])
+    by_bucket = _window(group_cols).orderBy(_BUCKET)
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, _BUCKET,
+        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+        *[F.lag(f"_last_{c}").over(by_bucket).alias(f"_carry_{c}") for c in lag_cols])
     joined = _join_small(indexed, offsets, [*group_cols, _BUCKET])
-    inside = Window.partitionBy(*group_cols, _BUCKET).orderBy(idx).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    in_bucket = Window.partitionBy(*group_cols, _BUCKET).orderBy(idx)
+    inside = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     for v in value_cols:
         joined = joined.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.sum(v).over(inside))
-    out = joined.drop(_BUCKET, *[f"_o_{v}" for v in value_cols])
+    for c in lag_cols:
+        joined = joined.withColumn(f"prev_{c}", F.coalesce(F.lag(c).over(in_bucket), F.col(f"_carry_{c}")))
+    out = joined.drop(_BUCKET, *[f"_o_{v}" for v in value_cols], *[f"_carry_{c}" for c in lag_cols])
     return out if index_col else out.drop(idx)
 
 

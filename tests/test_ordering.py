@@ -44,7 +44,7 @@ def test_running_totals_match_cumulative_sums(spark):
     rows = [(g, float(v), rnd.randint(0, 9)) for g in ("x", "y", "z") for v in rnd.sample(range(1000), 150)]
     df = spark.createDataFrame(rows, "g string, v double, c int").repartition(6)
     out = with_running_totals(df, [F.col("v").asc()], ["c"], ["g"], index_col="i", bucket_rows=16,
-                              num_partitions=5)
+                              num_partitions=5, lag_cols=["v"])
     out = with_next(out, "i", "v", "nv", ["g"]).collect()
     for g in ("x", "y", "z"):
         mine = sorted((r for r in out if r["g"] == g), key=lambda r: r["v"])
@@ -55,3 +55,4 @@ def test_running_totals_match_cumulative_sums(spark):
             assert r["cum_c"] == total
             assert r["i"] == k
             assert r["nv"] == (mine[k + 1]["v"] if k + 1 < len(mine) else None)
+            assert r["prev_v"] == (mine[k - 1]["v"] if k > 0 else None)
