@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskdesk import schema as S
 from riskdesk.functions import labels, text
 from riskdesk.operators.features import serving_feature_columns
+from riskdesk.operators.ordering import with_running_totals
 
 
 def _present(df: DataFrame, columns: list[str]) -> list[str]:
@@ -96,9 +97,48 @@ def value_counts(df: DataFrame, columns: list[str] | None = None, top_n: int = 1
     return out.select("column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share"), "rank")
 
 
-def _linear_quantile(values: Column, p: float) -> Column:
-    """Quantile by linear interpolation between order statistics (position p (n-1))."""
-    return F.percentile(values, F.lit(p))
+def exact_quantiles(values: DataFrame, probs: list[float], names: list[str] | None = None) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics (position p (n - 1)), per column.
+
+    ``values`` is a long (column_name, value) table. Values are counted per
+    distinct value, the counts get distributed running totals, and only the
+    rows holding the needed order statistics (two per quantile and column)
+    are read back, so no task ever holds all values of a column.
+    """
+    spark = values.sparkSession
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).cache()
+    sizes = {r[0]: r[1] for r in counts.groupBy("column_name").agg(F.sum("n")).collect()}
+    wanted = {}
+    for column, n in sizes.items():
+        for p in probs:
+            pos = p * (n - 1)
+            wanted.setdefault(column, set()).update({int(pos // 1), int(-(-pos // 1))})
+    picked = {}
+    if wanted:
+        running = with_running_totals(counts, [F.col("value").asc()], ["n"], ["column_name"], prefix="cum_")
+        cond = None
+        for column, ranks in wanted.items():
+            for r in ranks:
+                c = ((F.col("column_name") == column) & (F.col("cum_n") - F.col("n") <= r) & (F.col("cum_n") > r))
+                cond = c if cond is None else cond | c
+        for row in running.where(cond).select("column_name", "value", "n", "cum_n").collect():
+            for r in wanted[row["column_name"]]:
+                if row["cum_n"] - row["n"] <= r < row["cum_n"]:
+                    picked[(row["column_name"], r)] = row["value"]
+    rows = []
+    for column in (names or sorted(sizes)):
+        n = sizes.get(column, 0)
+        out = [column]
+        for p in probs:
+            if not n:
+                out.append(None)
+                continue
+            pos = p * (n - 1)
+            lo, hi = picked[(column, int(pos // 1))], picked[(column, int(-(-pos // 1)))]
+            out.append(lo + (pos - pos // 1) * (hi - lo))
+        rows.append(tuple(out))
+    fields = ", ".join(f"q{i} double" for i in range(len(probs)))
+    return spark.createDataFrame(rows, f"column_name string, {fields}")
 
 
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -107,13 +147,11 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     values = _nan_free_values(df, columns)
     stats = values.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        _linear_quantile(F.col("value"), 0.25).alias("q25"),
-        _linear_quantile(F.col("value"), 0.50).alias("q50"),
-        _linear_quantile(F.col("value"), 0.75).alias("q75"),
-        F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quart = exact_quantiles(values, [0.25, 0.5, 0.75], columns).select(
+        "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return names.join(stats, "column_name", "left").select(
+    return names.join(stats, "column_name", "left").join(quart, "column_name", "left").select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean", "std", "min", "q25", "q50", "q75", "max")
 
@@ -217,10 +255,8 @@ def box_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Quartiles, whiskers at the last values inside 1.5 IQR, and outlier counts per column."""
     columns = columns or _present(df, S.NUMERICAL_COLUMNS)
     values = _nan_free_values(df, columns)
-    quart = values.groupBy("column_name").agg(
-        _linear_quantile(F.col("value"), 0.25).alias("q1"),
-        _linear_quantile(F.col("value"), 0.5).alias("median"),
-        _linear_quantile(F.col("value"), 0.75).alias("q3"))
+    quart = exact_quantiles(values, [0.25, 0.5, 0.75], columns).where(F.col("q0").isNotNull()).select(
+        "column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = quart.select("*", (F.col("q3") - F.col("q1")).alias("iqr")).select(
         "*", (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
     # One row per numeric column: safe to broadcast.
@@ -331,8 +367,11 @@ def word_count_stats(df: DataFrame) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), text.word_count(F.col(c)).alias("words")) for c in columns]))
     long = src.select(entries.alias("e")).select("e.*")
     w = F.col("words")
-    return long.groupBy("column_name").agg(
+    stats = long.groupBy("column_name").agg(
         F.count(w).alias("texts"), F.count_if(w == 0).alias("empty_texts"),
         F.avg(w).alias("mean_words"), F.stddev_samp(w).alias("std_words"),
-        F.min(w).cast("long").alias("min_words"), F.percentile(w.cast("double"), F.lit(0.5)).alias("median_words"),
-        F.max(w).cast("long").alias("max_words"))
+        F.min(w).cast("long").alias("min_words"), F.max(w).cast("long").alias("max_words"))
+    medians = exact_quantiles(long.where(w.isNotNull()).select("column_name", w.cast("double").alias("value")),
+                              [0.5], columns).select("column_name", F.col("q0").alias("median_words"))
+    return stats.join(medians, "column_name", "left").select(
+        "column_name", "texts", "empty_texts", "mean_words", "std_words", "min_words", "median_words", "max_words")
