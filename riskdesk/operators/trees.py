@@ -372,20 +372,58 @@ SHAP_SCHEMA_FIELDS = [T.StructField("base_value", T.DoubleType()),
                       T.StructField("contributions", T.ArrayType(T.DoubleType()))]
 
 
+def _tree_chunks(nodes: DataFrame, model: str, max_nodes: int) -> list[tuple[list[int], int]]:
+    """Consecutive groups of tree ids with their node counts, each within max_nodes unless one tree
+    alone is larger (a tree is never split). One row per tree is read."""
+    sizes = sorted((r[0], r[1]) for r in nodes.where(F.col("model_name") == model)
+                   .dropDuplicates(["tree_id", "node_id"]).groupBy("tree_id").count().collect())
+    chunks, current, used = [], [], 0
+    for tree_id, n in sizes:
+        if current and used + n > max_nodes:
+            chunks.append((current, used))
+            current, used = [], 0
+        current.append(tree_id)
+        used += n
+    if current:
+        chunks.append((current, used))
+    return chunks
+
+
 def shap_values(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str] | None = None,
                 keep: list[str] | None = None, max_nodes: int = MAX_COMPILED_NODES) -> DataFrame:
-    """keep columns, base_value and the per-feature contributions (array in feature order)."""
+    """keep columns, base_value and the per-feature contributions (array in feature order).
+
+    Shapley values add up over trees, so a model larger than ``max_nodes`` is
+    explained in chunks of trees: each chunk's leaf paths are broadcast and
+    one more narrow Arrow pass adds its base value and contributions to the
+    running ones.
+    """
     keep = keep or [S.KEY]
     names = feature_names or S.FEATURE_NAMES
     ship_package()
-    ens = load_ensembles(nodes, [model], max_nodes)[model]
-    paths = [p for t in ens.tree_ids for p in leaf_paths(ens.trees[t])]
-    width = max(len(names), ens.num_features)
-    shared = features.sparkSession.sparkContext.broadcast(paths)
+    total = node_count(nodes, model)
+    if total <= max_nodes:
+        chunks = [(None, total)]
+    else:
+        chunks = _tree_chunks(nodes, model, max(max_nodes, 1))
     src = features.select(*keep, *[F.col(n).cast("double").alias(f"_f{i}") for i, n in enumerate(names)])
     keep_fields = [f for f in src.schema.fields if f.name in keep]
-    out_schema = T.StructType(keep_fields + SHAP_SCHEMA_FIELDS)
+    out = src
+    for i, (chunk, size) in enumerate(chunks):
+        part = nodes if chunk is None else nodes.where(F.col("tree_id").isin(chunk))
+        ens = load_ensembles(part.where(F.col("model_name") == model), None, max(max_nodes, size))[model]
+        paths = [p for t in ens.tree_ids for p in leaf_paths(ens.trees[t])]
+        out = _shap_pass(out, paths, names, keep_fields, accumulate=i > 0)
+    return out.select(*keep, "base_value", "contributions")
+
+
+def _shap_pass(src: DataFrame, paths: list, names: list[str], keep_fields: list, accumulate: bool) -> DataFrame:
+    """One Arrow pass adding the contributions of ``paths`` (optionally to running ones)."""
+    width = len(names)
     nfeat = len(names)
+    shared = src.sparkSession.sparkContext.broadcast(paths)
+    feature_fields = [f for f in src.schema.fields if f.name.startswith("_f")]
+    out_schema = T.StructType(keep_fields + feature_fields + SHAP_SCHEMA_FIELDS)
 
     def run(batches):
         leaf_list = shared.value
@@ -395,9 +433,13 @@ def shap_values(features: DataFrame, nodes: DataFrame, model: str, feature_names
             for i in range(nfeat):
                 x[:, i] = batch.column(f"_f{i}").to_numpy(zero_copy_only=False)
             base, phi = shap_batch(x, leaf_list)
+            if accumulate:
+                base = base + batch.column("base_value").to_numpy(zero_copy_only=False)
+                prior = batch.column("contributions").flatten().to_numpy(zero_copy_only=False)
+                phi = phi + np.asarray(prior, dtype=float).reshape(n, width)
             contrib = pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)),
                                                pa.array(phi.reshape(-1)))
-            cols = [batch.column(f.name) for f in keep_fields] + [pa.array(base), contrib]
-            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in keep_fields] + ["base_value", "contributions"])
+            cols = [batch.column(f.name) for f in keep_fields + feature_fields] + [pa.array(base), contrib]
+            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in out_schema.fields])
 
     return src.mapInArrow(run, out_schema)

@@ -150,3 +150,14 @@ def test_feature_importance_sums_to_one(spark, sf0001):
     fi = tr.feature_importance(spark.read.parquet(f"{sf0001}/risk_trees.parquet"))
     for r in fi.groupBy("model_name").agg(F.sum("importance").alias("s")).collect():
         assert math.isclose(r["s"], 1.0, rel_tol=1e-9)
+
+
+def test_shap_in_tree_chunks_equals_single_pass(spark):
+    nodes, feats = small_model(spark), feature_rows(spark)
+    whole = {r["ticket_id"]: r for r in tr.shap_values(feats, nodes, "m", FEATURES).collect()}
+    chunked = {r["ticket_id"]: r for r in tr.shap_values(feats, nodes, "m", FEATURES, max_nodes=5).collect()}
+    assert whole.keys() == chunked.keys()
+    for key, r in whole.items():
+        assert math.isclose(r["base_value"], chunked[key]["base_value"], abs_tol=1e-12)
+        for a, b in zip(r["contributions"], chunked[key]["contributions"]):
+            assert math.isclose(a, b, abs_tol=1e-12)
