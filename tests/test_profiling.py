@@ -72,3 +72,15 @@ def test_approximate_quartiles_within_rank_error(spark, sf001):
             below = sum(1 for v in data if v < q) / len(data)
             at_or_below = sum(1 for v in data if v <= q) / len(data)
             assert below <= p + 0.01 and at_or_below >= p - 0.01
+
+
+def test_quantile_paths_agree(spark, sf001):
+    t = spark.read.parquet(f"{sf001}/tickets.parquet")
+    values = pr._nan_free_values(t, S.NUMERICAL_COLUMNS)
+    small = {r[0]: tuple(r[1:]) for r in pr.exact_quantiles(values, [0.25, 0.5, 0.75], S.NUMERICAL_COLUMNS).collect()}
+    big = {r[0]: tuple(r[1:]) for r in pr.exact_quantiles(values, [0.25, 0.5, 0.75], S.NUMERICAL_COLUMNS,
+                                                           small_distinct=0).collect()}
+    assert small.keys() == big.keys()
+    for c in small:
+        for a, b in zip(small[c], big[c]):
+            assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
