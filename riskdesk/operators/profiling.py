@@ -381,7 +381,9 @@ def word_count_stats(df: DataFrame) -> DataFrame:
     columns = S.TEXT_COLUMNS + ["combined_text"]
     entries = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), text.word_count(F.col(c)).alias("words")) for c in columns]))
-    long = src.select(entries.alias("e")).select("e.*")
+    # Word counting is the costly part; the (column, count) rows are small and
+    # feed both the summary and the median, so they are computed once.
+    long = src.select(entries.alias("e")).select("e.*").persist()
     w = F.col("words")
     stats = long.groupBy("column_name").agg(
         F.count(w).alias("texts"), F.count_if(w == 0).alias("empty_texts"),
