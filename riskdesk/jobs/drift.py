@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskdesk import schema as S
+from riskdesk.jobs import features
 from riskdesk.operators import drift as dr
 from riskdesk.operators import features as ft
 from riskdesk.operators import validation as va
@@ -62,3 +63,56 @@ VALIDATE_QUALITY_SQL = "\nUNION ALL\n".join(
     f"CAST(COUNT(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if t == 'double' else ''}) AS BIGINT) "
     f"AS null_count, COUNT(*) FILTER (WHERE {c} IS NOT NULL{' AND NOT isnan(' + c + ')' if t == 'double' else ''}) = 0 "
     f"AS all_null, TRUE AS quality_ok FROM tickets" for c, t in S.TICKET_COLUMNS)
+
+# DuckDB SQL stating what the distance drift jobs return: baseline and current
+# counts per finite value, their ECDFs by window sums, then each distance.
+_VALUE_COUNTS_BY_SIDE = "WITH o AS (" + features.ORDERED_SPLIT_SQL.replace(
+    "SELECT ticket_id,", "SELECT ticket_id, " + ", ".join(S.NUMERICAL_COLUMNS) + ",", 1) + """),
+v AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, side, CAST({c} AS DOUBLE) AS value FROM o "
+    f"WHERE {c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE)) AND NOT isinf(CAST({c} AS DOUBLE))"
+    for c in S.NUMERICAL_COLUMNS) + """),
+c AS (SELECT column_name, value, COUNT(*) FILTER (WHERE side = 'baseline') AS b,
+             COUNT(*) FILTER (WHERE side = 'current') AS cc FROM v GROUP BY ALL),
+z AS (SELECT column_name, SUM(b) AS nb, SUM(cc) AS nc FROM c GROUP BY column_name),
+e AS (SELECT c.*, z.nb, z.nc,
+             SUM(b) OVER (PARTITION BY c.column_name ORDER BY value) AS cb,
+             SUM(cc) OVER (PARTITION BY c.column_name ORDER BY value) AS ccum,
+             lead(value) OVER (PARTITION BY c.column_name ORDER BY value) AS next_value
+      FROM c JOIN z ON z.column_name = c.column_name),
+names AS (SELECT unnest(['resolution_time_hours', 'reopened', 'csat_score', 'has_attachment']) AS column_name)"""
+
+DRIFT_WASSERSTEIN_SQL = _VALUE_COUNTS_BY_SIDE + """,
+w AS (SELECT column_name,
+             SUM(CASE WHEN next_value IS NOT NULL THEN abs(cb / nb - ccum / nc) * (next_value - value) ELSE 0 END) AS area,
+             MAX(nb) AS nb, MAX(nc) AS nc FROM e GROUP BY column_name),
+m AS (SELECT column_name, SUM(b * value) / SUM(b) AS mean FROM c GROUP BY column_name HAVING SUM(b) > 0),
+s AS (SELECT c.column_name, sqrt(SUM(b * power(value - mean, 2)) / SUM(b)) AS std FROM c JOIN m USING (column_name)
+      GROUP BY c.column_name)
+SELECT names.column_name, CASE WHEN nb > 0 AND nc > 0 THEN area / GREATEST(std, 0.001) END AS distance,
+       coalesce(nb > 0 AND nc > 0 AND area / GREATEST(std, 0.001) >= 0.1, FALSE) AS drifted
+FROM names LEFT JOIN w USING (column_name) LEFT JOIN s USING (column_name)
+"""
+
+DRIFT_JENSEN_SHANNON_SQL = _VALUE_COUNTS_BY_SIDE + """,
+j AS (SELECT column_name, MAX(nb) AS nb, MAX(nc) AS nc,
+             SUM(0.5 * CASE WHEN b > 0 THEN (b / nb) * ln((b / nb) / ((b / nb + cc / nc) / 2)) ELSE 0 END
+                 + 0.5 * CASE WHEN cc > 0 THEN (cc / nc) * ln((cc / nc) / ((b / nb + cc / nc) / 2)) ELSE 0 END) AS div
+      FROM e GROUP BY column_name)
+SELECT names.column_name, CASE WHEN nb > 0 AND nc > 0 THEN sqrt(GREATEST(div, 0)) END AS distance,
+       coalesce(nb > 0 AND nc > 0 AND sqrt(GREATEST(div, 0)) >= 0.1, FALSE) AS drifted
+FROM names LEFT JOIN j USING (column_name)
+"""
+
+DRIFT_KS_SQL = _VALUE_COUNTS_BY_SIDE + """,
+k AS (SELECT column_name, MAX(abs(cb / nb - ccum / nc)) AS d, MAX(nb) AS nb, MAX(nc) AS nc FROM e GROUP BY column_name),
+t AS (SELECT column_name, d, nb, nc, d * sqrt(nb * nc / (nb + nc)) AS t FROM k),
+q AS (SELECT column_name, SUM(2 * power(-1, j - 1) * exp(-2 * j * j * t * t)) AS series
+      FROM t, range(1, 200) r(j) WHERE t > 0 GROUP BY column_name)
+SELECT names.column_name, CASE WHEN nb > 0 AND nc > 0 THEN d END AS statistic,
+       CASE WHEN nb > 0 AND nc > 0 THEN CASE WHEN t <= 0 THEN 1.0 ELSE LEAST(1.0, GREATEST(0.0, series)) END END
+         AS p_value,
+       coalesce(nb > 0 AND nc > 0 AND (CASE WHEN t <= 0 THEN 1.0 ELSE LEAST(1.0, GREATEST(0.0, series)) END) < 0.05,
+                FALSE) AS drifted
+FROM names LEFT JOIN t USING (column_name) LEFT JOIN q USING (column_name)
+"""
