@@ -116,3 +116,98 @@ SELECT names.column_name, CASE WHEN nb > 0 AND nc > 0 THEN d END AS statistic,
                 FALSE) AS drifted
 FROM names LEFT JOIN t USING (column_name) LEFT JOIN q USING (column_name)
 """
+
+
+def _erfc_sql(x: str) -> str:
+    """The complementary error function as the Spark expression computes it (Chebyshev fit)."""
+    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+    t = f"(1.0 / (1.0 + 0.5 * abs({x})))"
+    poly = f"({coeffs[-1]})"
+    for c in reversed(coeffs[:-1]):
+        poly = f"({c} + {t} * {poly})"
+    ans = f"({t} * exp(-abs({x}) * abs({x}) + {poly}))"
+    return f"(CASE WHEN {x} >= 0 THEN {ans} ELSE 2.0 - {ans} END)"
+
+
+def _chi_tail_sql(x: str, dof: str) -> str:
+    half = f"({x} / 2.0)"
+    odd1 = _erfc_sql(f"sqrt({half})")
+    return (f"(CASE WHEN {x} = 'Infinity'::DOUBLE THEN 0.0 ELSE LEAST(1.0, GREATEST(0.0, CASE "
+            f"WHEN {dof} = 1 THEN {odd1} WHEN {dof} = 2 THEN exp(-{half}) "
+            f"WHEN {dof} = 3 THEN {odd1} + sqrt(2.0 * {x} / pi()) * exp(-{half}) "
+            f"WHEN {dof} = 4 THEN exp(-{half}) * (1.0 + {half}) END)) END)")
+
+
+_PROPORTION_STATS = _VALUE_COUNTS_BY_SIDE + f""",
+k AS (SELECT column_name, COUNT(*) AS k, MAX(nb) AS nb, MAX(nc) AS nc, MIN(value) AS vmin FROM e GROUP BY column_name),
+zt AS (SELECT k.column_name, k.k, k.nb, k.nc,
+              (SELECT b FROM c WHERE c.column_name = k.column_name AND c.value = k.vmin) AS b_min,
+              (SELECT cc FROM c WHERE c.column_name = k.column_name AND c.value = k.vmin) AS c_min,
+              (SELECT SUM(CASE WHEN b * nc / nb = 0 AND cc > 0 THEN 'Infinity'::DOUBLE
+                               WHEN b * nc / nb = 0 THEN 0.0
+                               ELSE power(cc - b * nc / nb, 2) / (b * nc / nb) END)
+                 FROM e WHERE e.column_name = k.column_name) AS chi
+       FROM k),
+st AS (SELECT *, (b_min + c_min) / (nb + nc) AS pooled,
+              CASE WHEN nb > 0 AND nc > 0 THEN
+                   CASE WHEN (b_min + c_min) / (nb + nc) <= 0 OR (b_min + c_min) / (nb + nc) >= 1 THEN 0.0
+                        ELSE (b_min / nb - c_min / nc) / sqrt((b_min + c_min) / (nb + nc)
+                             * (1 - (b_min + c_min) / (nb + nc)) * (1.0 / nb + 1.0 / nc)) END END AS z
+       FROM zt),
+pv AS (SELECT *, CASE WHEN z IS NULL THEN NULL WHEN z = 0 THEN 1.0 ELSE {_erfc_sql('abs(z) / sqrt(2.0)')} END AS z_p,
+              CASE WHEN nb > 0 AND nc > 0 THEN {_chi_tail_sql('chi', 'k - 1')} END AS chi_p
+       FROM st)"""
+
+DRIFT_PROPORTIONS_SQL = _PROPORTION_STATS + """
+SELECT column_name, CAST(k AS BIGINT) AS k, CASE WHEN k <= 2 THEN 'z' ELSE 'chi_square' END AS test,
+       CASE WHEN k <= 2 THEN z ELSE CASE WHEN nb > 0 AND nc > 0 THEN chi END END AS statistic,
+       CASE WHEN k <= 2 THEN z_p ELSE chi_p END AS p_value,
+       coalesce(CASE WHEN k <= 2 THEN z_p ELSE chi_p END < 0.05, FALSE) AS drifted
+FROM pv WHERE k <= 5
+"""
+
+DRIFT_REPORT_SQL = _PROPORTION_STATS + """,
+w AS (SELECT column_name,
+             SUM(CASE WHEN next_value IS NOT NULL THEN abs(cb / nb - ccum / nc) * (next_value - value) ELSE 0 END) AS area
+      FROM e GROUP BY column_name),
+m AS (SELECT column_name, SUM(b * value) / SUM(b) AS mean FROM c GROUP BY column_name HAVING SUM(b) > 0),
+sd AS (SELECT c.column_name, sqrt(SUM(b * power(value - mean, 2)) / SUM(b)) AS std FROM c JOIN m USING (column_name)
+       GROUP BY c.column_name),
+j AS (SELECT column_name,
+             SUM(0.5 * CASE WHEN b > 0 THEN (b / nb) * ln((b / nb) / ((b / nb + cc / nc) / 2)) ELSE 0 END
+                 + 0.5 * CASE WHEN cc > 0 THEN (cc / nc) * ln((cc / nc) / ((b / nb + cc / nc) / 2)) ELSE 0 END) AS div
+      FROM e GROUP BY column_name),
+ks AS (SELECT column_name, MAX(abs(cb / nb - ccum / nc)) * sqrt(MAX(nb) * MAX(nc) / (MAX(nb) + MAX(nc))) AS t
+       FROM e GROUP BY column_name),
+kq AS (SELECT column_name, CASE WHEN t <= 0 THEN 1.0 ELSE LEAST(1.0, GREATEST(0.0,
+              (SELECT SUM(2 * power(-1, r.j - 1) * exp(-2 * r.j * r.j * t * t)) FROM range(1, 200) r(j)))) END AS ks_p
+       FROM ks),
+b AS (SELECT floor(0.8 * COUNT(*)) AS rows_b FROM tickets),
+all_stats AS (
+    SELECT names.column_name, coalesce(pv.k, 0) AS k, pv.nb, pv.nc, pv.z_p, pv.chi_p, kq.ks_p,
+           CASE WHEN pv.nb > 0 AND pv.nc > 0 THEN sqrt(GREATEST(j.div, 0)) END AS js,
+           CASE WHEN pv.nb > 0 AND pv.nc > 0 THEN w.area / GREATEST(sd.std, 0.001) END AS ws
+    FROM names LEFT JOIN pv USING (column_name) LEFT JOIN kq USING (column_name) LEFT JOIN j USING (column_name)
+    LEFT JOIN w USING (column_name) LEFT JOIN sd USING (column_name)),
+chosen AS (
+    SELECT column_name,
+           CASE WHEN (SELECT rows_b FROM b) <= 1000
+                THEN CASE WHEN k <= 2 THEN 'z' WHEN k <= 5 THEN 'chi_square' ELSE 'ks' END
+                ELSE CASE WHEN k <= 5 THEN 'jensen_shannon' ELSE 'wasserstein' END END AS method,
+           z_p, chi_p, ks_p, js, ws, nb, nc
+    FROM all_stats),
+scored AS (
+    SELECT column_name, method,
+           CASE method WHEN 'z' THEN z_p WHEN 'chi_square' THEN chi_p WHEN 'ks' THEN CASE WHEN nb > 0 AND nc > 0 THEN ks_p END
+                       WHEN 'jensen_shannon' THEN js ELSE ws END AS score,
+           CASE WHEN method IN ('z', 'chi_square', 'ks') THEN 0.05 ELSE 0.1 END AS threshold
+    FROM chosen),
+flagged AS (
+    SELECT *, coalesce(CASE WHEN method IN ('z', 'chi_square', 'ks') THEN score < threshold ELSE score >= threshold END,
+                       FALSE) AS drifted
+    FROM scored)
+SELECT column_name, method, score, threshold, drifted,
+       SUM(CAST(drifted AS INTEGER)) OVER () / COUNT(*) OVER () >= 0.5 AS dataset_drift
+FROM flagged
+"""
