@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskdesk.llm import exact_dedup, language, mixing, neighbours, packing, simhash, templates, token_files, toxicity
+from riskdesk.llm import exact_dedup, language, mixing, neighbours, packing, passages, simhash, templates, token_files, toxicity
 from riskdesk.llm.tokens import default_tokenizer
 from riskdesk.session import new_work_dir
 from riskdesk.sources.tables import read_table
@@ -56,3 +56,8 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all documents' tokens in sequences of 1024."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"), default_tokenizer())
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that stand in several documents."""
+    return passages.repeated_passages(read_table(spark, base_dir, "documents"))

@@ -101,8 +101,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     joined = checkpoint(prints.join(groups, "print"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("smallest"))
     linked = joined.join(smallest, "component").select("print", "smallest")
-    labels = (prints.join(linked, "print", "left")
-              .select("print", F.coalesce("smallest", "first_id").alias("component_id")))
+    # A table of its own lets Spark split the join below where very many documents share a fingerprint.
+    labels = checkpoint(prints.join(linked, "print", "left")
+                        .select("print", F.coalesce("smallest", "first_id").alias("component_id")))
     return (marked.join(labels, "print")
             .select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"))
 
