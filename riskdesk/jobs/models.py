@@ -244,7 +244,7 @@ HOLDOUT_LOSS_SQL = WALKED_LEAVES_SQL + """,
 per_tree AS (
     SELECT l.rid, l.model_name, l.tree_id, f.escalated,
            SUM(l.value) OVER (PARTITION BY l.rid, l.model_name ORDER BY l.tree_id) AS margin
-    FROM leaves l JOIN f ON f.rid = l.rid WHERE l.model_name LIKE 'boost%')
+    FROM leaves l JOIN f ON f.rid = l.rid)
 SELECT model_name, CAST(tree_id + 1 AS INTEGER) AS rounds,
        AVG(CASE WHEN escalated = 1 THEN ln(1 + exp(-margin)) ELSE ln(1 + exp(margin)) END) AS log_loss
 FROM per_tree GROUP BY model_name, tree_id

@@ -89,8 +89,8 @@ def value_counts(df: DataFrame, columns: list[str] | None = None, top_n: int = 1
     # One row per column: safe to broadcast.
     sized = counts.join(F.broadcast(totals), "column_name")
     order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    ranked = sized.withColumn("rank", F.row_number().over(order).cast("int"))
-    narrow = ranked.where(F.col("_distinct") < wide_at)
+    narrow = (sized.where(F.col("_distinct") < wide_at)
+              .withColumn("rank", F.row_number().over(order).cast("int")))
     wide = (sized.where(F.col("_distinct") >= wide_at)
             .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= top_n))
     out = narrow.unionByName(wide)

@@ -136,3 +136,10 @@ def test_scaler_uses_train_rows_only(spark):
     assert math.isclose(scaled[0], 0.0, abs_tol=1e-12) and math.isclose(scaled[1], 1.0)
     const = ft.fit_scaler(spark.createDataFrame([(4.0,), (4.0,)], "x double"), ["x"]).first()
     assert const["std"] == 1.0
+
+
+def test_creation_time_with_a_trailing_newline_is_junk(spark):
+    from riskdesk.functions.calendar import parse_created_at
+
+    made = spark.createDataFrame([("2025-03-04T05:06:07",), ("2025-03-04T05:06:07\n",)], "text string")
+    assert [r[0] is None for r in made.select(parse_created_at(F.col("text"))).collect()] == [False, True]

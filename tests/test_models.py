@@ -48,3 +48,15 @@ def test_fuse_matches_by_key(spark):
     fused = {tuple(r["fused"]) for r in tr.fuse(feats.repartition(3), vectors.repartition(2)).collect()}
     assert fused == {tuple([1.0] * 12 + [1.5, 1.25]), tuple([2.0] * 12 + [0.5, 0.25]),
                      tuple([3.0] * 12 + [0.5, 0.25])}
+
+
+def test_same_rows_train_the_same_tree_however_they_are_partitioned(spark):
+    from pyspark.sql import functions as F
+
+    from riskdesk.operators import models as md
+
+    rows = spark.range(12_000).select(F.col("id").cast("string").alias("ticket_id"), (F.xxhash64("id") % 1000 / 10.0).alias("x"),
+                                      F.when(F.xxhash64("id") % 7 > 3, 1).otherwise(0).alias("escalated"))
+    one, other = (md.with_weights(rows.repartition(n), "balanced", "escalated")[0] for n in (3, 11))
+    place = lambda df: df.select("ticket_id", F.monotonically_increasing_id().alias("at"))
+    assert place(one).exceptAll(place(other)).count() == 0
