@@ -38,8 +38,3 @@ def signed_impact(value: Column, places: int = 3) -> Column:
 
 def sigmoid(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
-
-def softplus(x: Column) -> Column:
-    """ln(1 + e^x) without overflow."""
-    return F.greatest(x, F.lit(0.0)) + F.log1p(F.exp(-F.abs(x)))

@@ -80,8 +80,8 @@ def holdout_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_saved_models(spark: SparkSession, base_dir: str, gate: float = 0.80) -> DataFrame:
-    scored = scored_tickets(spark, base_dir)
-    return ev.leaderboard(ev.binary_metrics(ev.confusion_matrix(scored)), ev.roc_auc(scored), gate)
+    counts = ev.score_counts(scored_tickets(spark, base_dir))
+    return ev.leaderboard(ev.binary_metrics(ev.confusion_from_counts(counts)), ev.auc_from_counts(counts), gate)
 
 
 def predict_batch(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:

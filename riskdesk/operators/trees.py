@@ -6,224 +6,144 @@ when its feature value is <= threshold; a null or NaN value goes left when
 missing_left is true. The margin is the sum of the reached leaves' values and
 the probability is the logistic of the margin.
 
-Scoring compiles each tree into a nested CASE expression over the feature
-columns, so it runs inside whole-stage code generation with no Python. The
-model is read to the driver for that only when its node count is under a
-checked limit; bigger models are walked level by level with joins instead.
-Shapley contributions need per-row arithmetic over every leaf and run as an
-Arrow batch function with the compiled leaf paths broadcast once.
+Models of every size take the same way: the node table is read once as flat
+arrays of about 50 bytes a node and broadcast, and Arrow batches of rows walk
+down the trees together. A model's size does not grow with the rows it scores.
 
 Incomplete node rows are read as follows, the same way by every operator: a
 split without a threshold sends every row down its missing-value branch; a
 split with a missing or unknown child sends every row to the other child; a
-null missing_left means right; a leaf without a value adds 0.
+split without any child is a leaf; a null missing_left means right; a leaf
+without a value adds 0, as does a tree without a root.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskdesk import schema as S
-from riskdesk.functions.risk import sigmoid, softplus
-from riskdesk.session import checkpoint_root, ship_package
+from riskdesk.functions.risk import sigmoid
+from riskdesk.session import ship_package
 
-# Models with at most this many nodes are compiled into expressions.
-MAX_COMPILED_NODES = 200_000
+NODE_KEY = ["model_name", "tree_id", "node_id"]
 
 
 @dataclass
-class Node:
-    feature: int
-    threshold: float | None
-    left: int | None
-    right: int | None
-    missing_left: bool | None
-    value: float | None
-    cover: float
-    gain: float | None
-
-    @property
-    def is_leaf(self) -> bool:
-        return self.feature is None or self.feature == -1 or (self.feature < 0 and self.left is None)
-
-
-@dataclass
-class Ensemble:
-    name: str
-    trees: dict[int, dict[int, Node]] = field(default_factory=dict)
-
-    @property
-    def tree_ids(self) -> list[int]:
-        return sorted(self.trees)
-
-    @property
-    def num_features(self) -> int:
-        used = [n.feature for t in self.trees.values() for n in t.values() if not n.is_leaf]
-        return (max(used) + 1) if used else 0
-
-
-def node_count(nodes: DataFrame, model: str | None = None) -> int:
-    selected = nodes if model is None else nodes.where(F.col("model_name") == model)
-    return selected.count()
-
-
-def load_ensembles(nodes: DataFrame, models: list[str] | None = None,
-                   max_nodes: int = MAX_COMPILED_NODES) -> dict[str, Ensemble]:
-    """Read node tables of the given models to the driver, after checking their size.
+class Tree:
+    """One tree as arrays over its nodes, the root first. Both children of a leaf are the leaf itself."""
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    missing_left: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+
+    def values(self, x: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each feature row reaches; NaN marks a missing feature."""
+        at, walking = np.zeros(len(x), np.int64), np.arange(len(x))
+        while True:
+            walking = walking[self.left[at[walking]] != at[walking]]
+            if not len(walking):
+                return self.value[at]
+            node = at[walking]
+            v, threshold = x[walking, self.feature[node]], self.threshold[node]
+            goes_left = np.where(np.isnan(v) | np.isnan(threshold), self.missing_left[node], v <= threshold)
+            at[walking] = np.where(goes_left, self.left[node], self.right[node])
+
+
+def _tree(part: pa.Table) -> Tree | None:
+    """The tree of one tree's node rows, sorted by node_id; None without a root."""
+    column = lambda name, default: part[name].combine_chunks().fill_null(default).to_numpy(zero_copy_only=False)
+    ids, own = column("node_id", -1), np.arange(part.num_rows)
+    if 0 not in ids:
+        return None
+
+    def child(name: str) -> np.ndarray:
+        wanted = column(name, -1)
+        place = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+        return np.where((wanted >= 0) & (ids[place] == wanted), place, -1)
+
+    feature, left, right = column("feature", -1), child("left"), child("right")
+    leaf = (feature < 0) | ((left < 0) & (right < 0))
+    left, right = np.where(left < 0, right, left), np.where(right < 0, left, right)
+    left, right = np.where(leaf, own, left), np.where(leaf, own, right)
+    parents = np.bincount(np.concatenate([left[~leaf], right[~leaf & (left != right)]]), minlength=len(ids))
+    if parents.max(initial=0) > 1 or parents[ids == 0].any():
+        raise ValueError("a node is reached from several splits: not a tree")
+    order = np.argsort(ids != 0, kind="stable")
+    place = np.argsort(order)
+    return Tree(np.maximum(feature, 0)[order], column("threshold", math.nan)[order], place[left[order]], place[right[order]],
+                column("missing_left", False)[order], np.nan_to_num(column("value", 0.0))[order], column("cover", 0.0)[order])
+
+
+def load_trees(nodes: DataFrame, models: list[str] | None = None) -> dict[str, list[Tree]]:
+    """The trees of the given models, or of all, in tree order.
 
     Repeated node rows (the same model, tree and node) are copies and kept once.
     """
     selected = nodes if models is None else nodes.where(F.col("model_name").isin(models))
-    selected = selected.dropDuplicates(["model_name", "tree_id", "node_id"])
-    count = selected.count()
-    if count > max_nodes:
-        raise ValueError(f"{count} nodes exceed the compile limit of {max_nodes}")
-    out: dict[str, Ensemble] = {}
-    for r in selected.collect():
-        ens = out.setdefault(r["model_name"], Ensemble(r["model_name"]))
-        thr = r["threshold"]
-        val = r["value"]
-        ens.trees.setdefault(r["tree_id"], {})[r["node_id"]] = Node(
-            feature=r["feature"], threshold=None if thr is None or (isinstance(thr, float) and math.isnan(thr)) else thr,
-            left=r["left"], right=r["right"], missing_left=r["missing_left"],
-            value=None if val is None or (isinstance(val, float) and math.isnan(val)) else val,
-            cover=r["cover"] if r["cover"] is not None else 0.0, gain=r["gain"])
-    for ens in out.values():
-        for tree in ens.trees.values():
-            _normalise(tree)
-    return out
-
-
-SPLICE = -2  # an internal node every row passes straight through to its only child
-
-
-def _normalise(tree: dict[int, Node]) -> None:
-    """Apply the incomplete-node rules so that every internal node has two children and a direction."""
-    for node in tree.values():
-        if node.is_leaf:
-            continue
-        kids = [c for c in (node.left, node.right) if c is not None and c in tree]
-        if len(kids) < 2:
-            node.feature, node.left, node.right = SPLICE, (kids[0] if kids else None), None
-            continue
-        if node.missing_left is None:
-            node.missing_left = False
-
-
-def _is_splice(node: Node) -> bool:
-    return node.feature == SPLICE
-
-
-def model_names(nodes: DataFrame) -> list[str]:
-    return sorted(r[0] for r in nodes.select("model_name").distinct().collect())
+    table = (selected.dropDuplicates(NODE_KEY).where("node_id >= 0")
+             .select("model_name", "tree_id", *[F.col(c).cast("long") for c in ("node_id", "feature", "left", "right")],
+                     "missing_left", *[F.col(c).cast("double") for c in ("threshold", "value", "cover")])
+             .toArrow().sort_by([(c, "ascending") for c in NODE_KEY]))
+    names, ids = table["model_name"].to_numpy(), table["tree_id"].to_numpy()
+    starts = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (ids[1:] != ids[:-1]))) if len(ids) else []
+    found: dict[str, list[Tree]] = {name: [] for name in models or []}
+    for start, end in zip(starts, np.append(starts[1:], len(ids))):
+        trees = found.setdefault(names[start], [])
+        if tree := _tree(table.slice(start, end - start)):
+            trees.append(tree)
+    return found
 
 
 # ---------------------------------------------------------------------------
 # Scoring
 # ---------------------------------------------------------------------------
 
-def _missing(x: Column) -> Column:
-    return x.isNull() | F.isnan(x)
-
+def _feature_rows(features: DataFrame, keep: list[str], names: list[str]) -> DataFrame:
+    """The kept columns, then the features as doubles."""
+    return features.select(*keep, *[F.col(n).cast("double").alias(f"_f{i}") for i, n in enumerate(names)])
 
-def tree_expr(tree: dict[int, Node], features: list[Column], node_id: int = 0) -> Column:
-    """Nested CASE expression giving the leaf value a row reaches in one tree."""
-    node = tree[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.value if node.value is not None else 0.0))
-    if _is_splice(node):
-        return tree_expr(tree, features, node.left)
-    left = tree_expr(tree, features, node.left)
-    right = tree_expr(tree, features, node.right)
-    missing_branch = left if node.missing_left else right
-    if node.threshold is None:
-        return missing_branch
-    x = features[node.feature]
-    return F.when(_missing(x), missing_branch).when(x <= F.lit(float(node.threshold)), left).otherwise(right)
 
-
-def margin_expr(ensemble: Ensemble, features: list[Column], rounds: int | None = None) -> Column:
-    """Sum of leaf values over the first ``rounds`` trees (all when None)."""
-    ids = ensemble.tree_ids if rounds is None else [t for t in ensemble.tree_ids if t < rounds]
-    total = F.lit(0.0)
-    for t in ids:
-        total = total + tree_expr(ensemble.trees[t], features)
-    return total
-
-
-def feature_columns(names: list[str] | None = None) -> list[Column]:
-    return [F.col(n).cast("double") for n in (names or S.FEATURE_NAMES)]
+def _matrix(batch: pa.RecordBatch, kept: int) -> np.ndarray:
+    """The feature columns that follow the kept ones; null becomes NaN."""
+    return np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[kept:]])
 
 
 def score(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str] | None = None,
-          keep: list[str] | None = None, max_nodes: int = MAX_COMPILED_NODES) -> DataFrame:
+          keep: list[str] | None = None) -> DataFrame:
     """keep columns, model_name, margin and probability for every feature row."""
-    keep = keep or [S.KEY]
-    names = feature_names or S.FEATURE_NAMES
-    if node_count(nodes, model) <= max_nodes:
-        ens = load_ensembles(nodes, [model], max_nodes)[model]
-        margin = margin_expr(ens, feature_columns(names))
-        return features.select(*keep, F.lit(model).alias("model_name"), margin.alias("margin"),
-                               sigmoid(margin).alias("probability"))
-    return score_by_join(features, nodes, model, names, keep)
-
-
-def score_by_join(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str],
-                  keep: list[str], max_depth: int = 64) -> DataFrame:
-    """Walk every tree one level per join; for models too large to compile.
-
-    Each (row, tree) pair carries its current node and is joined with the
-    node table on (tree_id, node_id) until it reaches a leaf. The rows are
-    then summed per row id, a partially aggregated grouping.
-    """
-    checkpoint_root(features.sparkSession)
-    # The row id must not change between the walk and the final join: cut the lineage.
-    rows = features.select(*keep, F.array(*feature_columns(feature_names)).alias("_x")).withColumn(
-        "_rid", F.monotonically_increasing_id()).checkpoint()
-    model_nodes = (nodes.where(F.col("model_name") == model)
-                   .dropDuplicates(["tree_id", "node_id"])
-                   .select("tree_id", "node_id", "feature", "threshold", "left", "right", "missing_left", "value"))
-    ids = [r[0] for r in model_nodes.where(F.col("node_id") == 0).select("tree_id").collect()]
-    state = rows.select("_rid", "_x", F.explode(F.array(*[F.lit(i) for i in ids])).alias("tree_id")).withColumn(
-        "node_id", F.lit(0))
-    done = None
-    for _ in range(max_depth):
-        step = state.join(model_nodes, ["tree_id", "node_id"], "inner").checkpoint()
-        leaf = (F.col("feature") < 0) | (F.col("left").isNull() & F.col("right").isNull())
-        finished = step.where(leaf).select("_rid", F.coalesce(F.col("value"), F.lit(0.0)).alias("_leaf"))
-        done = finished if done is None else done.unionByName(finished)
-        x = F.element_at(F.col("_x"), F.col("feature") + 1)
-        missing_branch = F.when(F.coalesce(F.col("missing_left"), F.lit(False)), F.col("left")).otherwise(F.col("right"))
-        nxt = (F.when(F.col("left").isNull(), F.col("right")).when(F.col("right").isNull(), F.col("left"))
-               .when(_missing(x) | F.col("threshold").isNull() | F.isnan(F.col("threshold")), missing_branch)
-               .when(x <= F.col("threshold"), F.col("left")).otherwise(F.col("right")))
-        state = step.where(~leaf).select("_rid", "_x", "tree_id", nxt.alias("node_id"))
-        if state.isEmpty():
-            break
-    margins = done.groupBy("_rid").agg(F.sum("_leaf").alias("margin"))
-    return rows.join(margins, "_rid", "left").select(
-        *keep, F.lit(model).alias("model_name"), F.coalesce(F.col("margin"), F.lit(0.0)).alias("margin"),
-        sigmoid(F.coalesce(F.col("margin"), F.lit(0.0))).alias("probability"))
+    return score_all(features, nodes, [model], keep, feature_names)
 
 
 def score_all(features: DataFrame, nodes: DataFrame, models: list[str] | None = None,
               keep: list[str] | None = None, feature_names: list[str] | None = None) -> DataFrame:
     """Long table (keep..., model_name, margin, probability) for several models from one scan."""
     keep = keep or [S.KEY]
-    models = models or model_names(nodes)
-    ens = load_ensembles(nodes, models)
-    feats = feature_columns(feature_names)
-    per_model = [F.struct(F.lit(m).alias("model_name"), margin_expr(ens[m], feats).alias("margin")) for m in models]
-    return (features.select(*keep, F.explode(F.array(*per_model)).alias("_m"))
-            .select(*keep, "_m.model_name", "_m.margin")
-            .withColumn("probability", sigmoid(F.col("margin"))))
+    ship_package()
+    rows = _feature_rows(features, keep, feature_names or S.FEATURE_NAMES)
+    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, models))
+    kept = len(keep)
+    out = T.StructType(rows.schema.fields[:kept]).add("model_name", "string").add("margin", "double")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch, kept)
+            for name, trees in shared.value.items():
+                margin = sum((t.values(x) for t in trees), np.zeros(len(x)))
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:kept], pa.array([name] * len(x), pa.string()), pa.array(margin)], names=out.names)
+
+    return rows.mapInArrow(run, out).withColumn("probability", sigmoid(F.col("margin")))
 
 
 # ---------------------------------------------------------------------------
@@ -233,7 +153,7 @@ def score_all(features: DataFrame, nodes: DataFrame, models: list[str] | None =
 def feature_importance(nodes: DataFrame, feature_names: list[str] | None = None, top_n: int = 20) -> DataFrame:
     """Split count, total gain and gain share per (model, feature); top ``top_n`` per model."""
     names = feature_names or S.FEATURE_NAMES
-    splits = nodes.dropDuplicates(["model_name", "tree_id", "node_id"]).where(F.col("feature") >= 0)
+    splits = nodes.dropDuplicates(NODE_KEY).where(F.col("feature") >= 0)
     per_feature = splits.groupBy("model_name", "feature").agg(
         F.count(F.lit(1)).alias("splits"), F.sum(F.coalesce(F.col("gain"), F.lit(0.0))).alias("total_gain"))
     per_model = Window.partitionBy("model_name")
@@ -252,75 +172,70 @@ def feature_importance(nodes: DataFrame, feature_names: list[str] | None = None,
 
 def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL,
                  models: list[str] | None = None) -> DataFrame:
-    """Mean log-loss after each round t (trees with tree_id < t) per model.
+    """Mean log-loss of each model after its first t trees, for every t from 1 to its number of trees.
 
-    Each tree is evaluated once per row into an array of leaf values; a fold
-    over that array gives the margin after every round, and the rows are
-    exploded to (model, round) and averaged with partial aggregation.
-    Expression size grows with the number of trees, not its square.
+    Every batch of rows gives one partial sum per model and t, so what is
+    shuffled does not grow with the rows. Rows without a label are left out.
     """
-    models = models or model_names(nodes)
-    if not models:
-        return features.sparkSession.createDataFrame([], "model_name string, rounds int, log_loss double")
-    ens = load_ensembles(nodes, models)
-    feats = feature_columns()
-    per_model = [F.struct(F.lit(m).alias("model_name"),
-                          F.array(*[tree_expr(ens[m].trees[t], feats) for t in ens[m].tree_ids]).alias("leaves"))
-                 for m in models]
-    rows = features.select(F.col(label).cast("double").alias("_y"), F.explode(F.array(*per_model)).alias("_m"))
-    running = F.aggregate(
-        F.col("_m.leaves"), F.array().cast("array<double>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
-    margins = rows.select("_y", F.col("_m.model_name").alias("model_name"),
-                          F.posexplode(running).alias("_round", "_margin"))
-    y, m = F.col("_y"), F.col("_margin")
-    loss = y * softplus(-m) + (F.lit(1.0) - y) * softplus(m)
-    return (margins.groupBy("model_name", "_round").agg(F.avg(loss).alias("log_loss"))
-            .select("model_name", (F.col("_round") + 1).cast("int").alias("rounds"), "log_loss"))
+    ship_package()
+    rows = _feature_rows(features.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double")),
+                         [label], S.FEATURE_NAMES)
+    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, models))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, sign = _matrix(batch, 1), 1 - 2 * batch.column(0).to_numpy()
+            for name, trees in shared.value.items():
+                margin, losses = np.zeros(len(x)), []
+                for tree in trees:
+                    margin += tree.values(x)
+                    losses.append(np.logaddexp(0, sign * margin).sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name] * len(trees), pa.string()), pa.array(range(1, len(trees) + 1), pa.int32()),
+                     pa.array(losses, pa.float64()), pa.array([len(x)] * len(trees), pa.int64())],
+                    names=["model_name", "rounds", "loss", "n"])
+
+    return (rows.mapInArrow(run, "model_name string, rounds int, loss double, n long").groupBy("model_name", "rounds")
+            .agg(F.try_divide(F.sum("loss"), F.sum("n")).alias("log_loss")))
 
 
 # ---------------------------------------------------------------------------
 # Path-dependent Shapley contributions
 # ---------------------------------------------------------------------------
 
-# A leaf path is a plain tuple so it can be broadcast without this package:
-# (value, features, zero_fractions, conditions) where features are the distinct
+# A leaf path is (value, features, zero_fractions, conditions) where features are the distinct
 # path features, zero_fractions the product of cover ratios per feature, and
 # conditions per feature a list of (threshold, went_left, missing_left).
 LeafPath = tuple
 
 
-def leaf_paths(tree: dict[int, Node]) -> list[LeafPath]:
-    """Every leaf with, per distinct path feature, its cover fraction and branch conditions."""
-    out: list[LeafPath] = []
-
-    def walk(node_id: int, zero: dict[int, float], conds: dict[int, list]):
-        node = tree[node_id]
-        if node.is_leaf:
-            feats = sorted(zero)
-            out.append((float(node.value or 0.0), feats, [zero[f] for f in feats],
-                        [conds[f] for f in feats]))
-            return
-        if _is_splice(node):
-            walk(node.left, zero, conds)
-            return
-        for child, went_left in ((node.left, True), (node.right, False)):
-            ratio = (tree[child].cover / node.cover) if node.cover else 0.0
-            z = dict(zero)
-            z[node.feature] = z.get(node.feature, 1.0) * ratio
-            c = {k: list(v) for k, v in conds.items()}
-            c.setdefault(node.feature, []).append((node.threshold, went_left, bool(node.missing_left)))
-            walk(child, z, c)
-
-    walk(0, {}, {})
-    return out
+def leaf_paths(tree: Tree) -> Iterator[LeafPath]:
+    """Every leaf with, per distinct path feature, its cover fraction and branch conditions.
+
+    Paths are made one by one, so a large tree needs no more memory than its arrays.
+    """
+    ahead: list[tuple[int, dict[int, float], dict[int, tuple]]] = [(0, {}, {})]
+    while ahead:
+        node, zero, conditions = ahead.pop()
+        left, right, feature = int(tree.left[node]), int(tree.right[node]), int(tree.feature[node])
+        if left == node:
+            features = sorted(zero)
+            yield float(tree.value[node]), features, [zero[f] for f in features], [conditions[f] for f in features]
+        elif left == right:
+            ahead.append((left, zero, conditions))
+        else:
+            for child, went_left in ((right, False), (left, True)):
+                ratio = tree.cover[child] / tree.cover[node] if tree.cover[node] else 0.0
+                step = (tree.threshold[node], went_left, bool(tree.missing_left[node]))
+                ahead.append((child, zero | {feature: zero.get(feature, 1.0) * ratio},
+                              conditions | {feature: (*conditions.get(feature, ()), step)}))
 
 
 def _shapley_weights(u: int) -> np.ndarray:
     return np.array([math.factorial(k) * math.factorial(u - 1 - k) / math.factorial(u) for k in range(u)])
 
 
-def shap_batch(x: np.ndarray, paths: list[LeafPath]) -> tuple[np.ndarray, np.ndarray]:
+def shap_batch(x: np.ndarray, paths: Iterable[LeafPath]) -> tuple[np.ndarray, np.ndarray]:
     """Base values and contributions for a batch of feature rows (NaN marks a missing value).
 
     Each leaf's share of v(S) is value x prod_j (o_j if j in S else z_j), a
@@ -344,7 +259,7 @@ def shap_batch(x: np.ndarray, paths: list[LeafPath]) -> tuple[np.ndarray, np.nda
             col, miss = x[:, f], missing[:, f]
             ok = np.ones(n, dtype=bool)
             for thr, went_left, missing_left in conds:
-                if thr is None:
+                if np.isnan(thr):
                     ok &= missing_left == went_left
                     continue
                 with np.errstate(invalid="ignore"):
@@ -368,78 +283,32 @@ def shap_batch(x: np.ndarray, paths: list[LeafPath]) -> tuple[np.ndarray, np.nda
     return base, phi
 
 
-SHAP_SCHEMA_FIELDS = [T.StructField("base_value", T.DoubleType()),
-                      T.StructField("contributions", T.ArrayType(T.DoubleType()))]
-
-
-def _tree_chunks(nodes: DataFrame, model: str, max_nodes: int) -> list[tuple[list[int], int]]:
-    """Consecutive groups of tree ids with their node counts, each within max_nodes unless one tree
-    alone is larger (a tree is never split). One row per tree is read."""
-    sizes = sorted((r[0], r[1]) for r in nodes.where(F.col("model_name") == model)
-                   .dropDuplicates(["tree_id", "node_id"]).groupBy("tree_id").count().collect())
-    chunks, current, used = [], [], 0
-    for tree_id, n in sizes:
-        if current and used + n > max_nodes:
-            chunks.append((current, used))
-            current, used = [], 0
-        current.append(tree_id)
-        used += n
-    if current:
-        chunks.append((current, used))
-    return chunks
-
-
 def shap_values(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str] | None = None,
-                keep: list[str] | None = None, max_nodes: int = MAX_COMPILED_NODES) -> DataFrame:
-    """keep columns, base_value and the per-feature contributions (array in feature order).
+                keep: list[str] | None = None) -> DataFrame:
+    """keep columns, base_value and the per-feature contributions (array in feature order)."""
+    return explained_scores(features, nodes, model, feature_names, keep).drop("_margin")
 
-    Shapley values add up over trees, so a model larger than ``max_nodes`` is
-    explained in chunks of trees: each chunk's leaf paths are broadcast and
-    one more narrow Arrow pass adds its base value and contributions to the
-    running ones.
-    """
+
+def explained_scores(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str] | None = None,
+                     keep: list[str] | None = None) -> DataFrame:
+    """keep columns, _margin, base_value and contributions, from one pass over the rows and one load of the model."""
     keep = keep or [S.KEY]
-    names = feature_names or S.FEATURE_NAMES
     ship_package()
-    total = node_count(nodes, model)
-    if total <= max_nodes:
-        chunks = [(None, total)]
-    else:
-        chunks = _tree_chunks(nodes, model, max(max_nodes, 1))
-    src = features.select(*keep, *[F.col(n).cast("double").alias(f"_f{i}") for i, n in enumerate(names)])
-    keep_fields = [f for f in src.schema.fields if f.name in keep]
-    out = src
-    for i, (chunk, size) in enumerate(chunks):
-        part = nodes if chunk is None else nodes.where(F.col("tree_id").isin(chunk))
-        ens = load_ensembles(part.where(F.col("model_name") == model), None, max(max_nodes, size))[model]
-        paths = [p for t in ens.tree_ids for p in leaf_paths(ens.trees[t])]
-        out = _shap_pass(out, paths, names, keep_fields, accumulate=i > 0)
-    return out.select(*keep, "base_value", "contributions")
-
-
-def _shap_pass(src: DataFrame, paths: list, names: list[str], keep_fields: list, accumulate: bool) -> DataFrame:
-    """One Arrow pass adding the contributions of ``paths`` (optionally to running ones)."""
-    width = len(names)
-    nfeat = len(names)
-    shared = src.sparkSession.sparkContext.broadcast(paths)
-    feature_fields = [f for f in src.schema.fields if f.name.startswith("_f")]
-    out_schema = T.StructType(keep_fields + feature_fields + SHAP_SCHEMA_FIELDS)
-
-    def run(batches):
-        leaf_list = shared.value
+    rows = _feature_rows(features, keep, feature_names or S.FEATURE_NAMES)
+    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, [model])[model])
+    kept = len(keep)
+    out = (T.StructType(rows.schema.fields[:kept]).add("_margin", "double").add("base_value", "double")
+           .add("contributions", T.ArrayType(T.DoubleType())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            x = np.full((n, width), np.nan)
-            for i in range(nfeat):
-                x[:, i] = batch.column(f"_f{i}").to_numpy(zero_copy_only=False)
-            base, phi = shap_batch(x, leaf_list)
-            if accumulate:
-                base = base + batch.column("base_value").to_numpy(zero_copy_only=False)
-                prior = batch.column("contributions").flatten().to_numpy(zero_copy_only=False)
-                phi = phi + np.asarray(prior, dtype=float).reshape(n, width)
-            contrib = pa.ListArray.from_arrays(pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32)),
-                                               pa.array(phi.reshape(-1)))
-            cols = [batch.column(f.name) for f in keep_fields + feature_fields] + [pa.array(base), contrib]
-            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in out_schema.fields])
-
-    return src.mapInArrow(run, out_schema)
+            x = _matrix(batch, kept)
+            n, width = x.shape
+            margin = sum((t.values(x) for t in shared.value), np.zeros(n))
+            base, phi = shap_batch(x, (path for tree in shared.value for path in leaf_paths(tree)))
+            ends = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:kept], pa.array(margin), pa.array(base), pa.ListArray.from_arrays(ends, pa.array(phi.reshape(-1)))],
+                names=out.names)
+
+    return rows.mapInArrow(run, out)

@@ -19,10 +19,11 @@ def test_batch_scoring_has_no_shuffle_and_no_row_udf(spark, sf001):
     assert "MapInArrow" in plan
 
 
-def test_scores_are_compiled_expressions(spark, sf001):
+def test_scoring_has_no_shuffle_and_no_row_udf(spark, sf001):
     plan = physical(models.risk_score(spark, sf001))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+    assert "Exchange" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "MapInArrow" in plan
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from riskdesk import schema as S
 from riskdesk.operators import trees as tr
 
 NODE_SCHEMA = ("model_name string, tree_id int, node_id int, feature int, threshold double, left int, right int, "
@@ -35,39 +36,43 @@ def small_model(spark):
     return spark.createDataFrame(rows, NODE_SCHEMA)
 
 
+def node_rows(nodes):
+    """The nodes of each tree by number, for walking them one by one."""
+    found = {}
+    for r in nodes.collect():
+        found.setdefault(r["tree_id"], {})[r["node_id"]] = r
+    return found.values()
+
+
+def goes_left(node, x):
+    v = x[node["feature"]]
+    return node["missing_left"] if v is None or math.isnan(v) else v <= node["threshold"]
+
+
 def leaf_value(tree, x):
     node = tree[0]
-    nid = 0
-    while not node.is_leaf:
-        v = x[node.feature]
-        missing = v is None or (isinstance(v, float) and math.isnan(v))
-        go_left = node.missing_left if missing else v <= node.threshold
-        nid = node.left if go_left else node.right
-        node = tree[nid]
-    return node.value
+    while node["feature"] >= 0:
+        node = tree[node["left"] if goes_left(node, x) else node["right"]]
+    return node["value"]
 
 
 def expectation(tree, x, subset, nid=0):
     node = tree[nid]
-    if node.is_leaf:
-        return node.value
-    if node.feature in subset:
-        v = x[node.feature]
-        missing = v is None or (isinstance(v, float) and math.isnan(v))
-        go_left = node.missing_left if missing else v <= node.threshold
-        return expectation(tree, x, subset, node.left if go_left else node.right)
-    lw, rw = tree[node.left].cover / node.cover, tree[node.right].cover / node.cover
-    return lw * expectation(tree, x, subset, node.left) + rw * expectation(tree, x, subset, node.right)
-
-
-def brute_shap(ens, x, m):
-    players = list(range(m))
+    if node["feature"] < 0:
+        return node["value"]
+    left, right = node["left"], node["right"]
+    if node["feature"] in subset:
+        return expectation(tree, x, subset, left if goes_left(node, x) else right)
+    return sum(tree[c]["cover"] / node["cover"] * expectation(tree, x, subset, c) for c in (left, right))
+
+
+def brute_shap(trees, x, m):
     def v(s):
-        return sum(expectation(ens.trees[t], x, set(s)) for t in ens.tree_ids)
+        return sum(expectation(tree, x, set(s)) for tree in trees)
 
     phi = []
-    for i in players:
-        others = [p for p in players if p != i]
+    for i in range(m):
+        others = [p for p in range(m) if p != i]
         total = 0.0
         for k in range(len(others) + 1):
             for s in itertools.combinations(others, k):
@@ -86,30 +91,86 @@ def feature_rows(spark):
 
 def test_scores_match_manual_traversal(spark):
     nodes, feats = small_model(spark), feature_rows(spark)
-    ens = tr.load_ensembles(nodes)["m"]
+    trees = node_rows(nodes)
     got = tr.score(feats, nodes, "m", FEATURES).collect()
     data = {r["ticket_id"]: [r["f0"], r["f1"], r["f2"]] for r in feats.collect()}
     for r in got:
-        margin = sum(leaf_value(ens.trees[t], data[r["ticket_id"]]) for t in ens.tree_ids)
+        margin = sum(leaf_value(tree, data[r["ticket_id"]]) for tree in trees)
         assert math.isclose(r["margin"], margin, abs_tol=1e-12)
         assert math.isclose(r["probability"], 1 / (1 + math.exp(-margin)), rel_tol=1e-12)
 
 
-def test_join_walk_matches_compiled_expression(spark):
-    nodes, feats = small_model(spark), feature_rows(spark)
-    compiled = sorted((r["ticket_id"], round(r["margin"], 12)) for r in tr.score(feats, nodes, "m", FEATURES).collect())
-    walked = tr.score(feats, nodes, "m", FEATURES, max_nodes=0).collect()
-    assert compiled == sorted((r["ticket_id"], round(r["margin"], 12)) for r in walked)
+def test_deep_tree_is_walked_to_its_end(spark):
+    rows = []
+    for i in range(70):
+        rows += [("m", 0, 2 * i, 0, float(i), 2 * i + 1, 2 * i + 2, False, None, 100.0 - i, 1.0),
+                 ("m", 0, 2 * i + 1, -1, None, None, None, None, float(i), 1.0, None)]
+    rows.append(("m", 0, 140, -1, None, None, None, None, 7.0, 30.0, None))
+    feats = spark.createDataFrame([("end", 99.0), ("missing", None), ("first", -1.0), ("late", 65.5)], "ticket_id string, f0 double")
+    nodes = spark.createDataFrame(rows, NODE_SCHEMA)
+    got = {r["ticket_id"]: r["margin"] for r in tr.score(feats, nodes, "m", ["f0"]).collect()}
+    assert got == {"end": 7.0, "missing": 7.0, "first": 0.0, "late": 66.0}
+    for r in tr.shap_values(feats, nodes, "m", ["f0"]).collect():
+        assert math.isclose(r["base_value"] + sum(r["contributions"]), got[r["ticket_id"]], abs_tol=1e-9)
+
+
+def test_split_without_one_child_sends_all_rows_to_the_other(spark):
+    rows = [("m", 0, 0, 0, 1.0, 1, None, False, None, 5.0, 1.0), ("m", 0, 1, -1, None, None, None, None, 1.5, 5.0, None)]
+    feats = spark.createDataFrame([(str(i), v) for i, v in enumerate([0.0, 1.0, 2.0, None, float("nan")])], "ticket_id string, f0 double")
+    got = [r["margin"] for r in tr.score(feats, spark.createDataFrame(rows, NODE_SCHEMA), "m", ["f0"]).collect()]
+    assert got == [1.5] * 5
+
+
+def test_model_size_does_not_reach_the_plan(spark):
+    """A full tree of 2,047 nodes, whose leaves are numbered from left to right."""
+    rows = []
+
+    def grow(node, low, high):
+        if high - low == 1:
+            rows.append(("m", 0, node, -1, None, None, None, None, float(low), 1.0, None))
+            return
+        middle = (low + high) // 2
+        rows.append(("m", 0, node, 0, middle - 0.5, 2 * node + 1, 2 * node + 2, True, None, float(high - low), 1.0))
+        grow(2 * node + 1, low, middle)
+        grow(2 * node + 2, middle, high)
+
+    grow(0, 0, 1024)
+    feats = spark.range(1024).select(F.col("id").cast("string").alias("ticket_id"), F.col("id").alias("f0"))
+    scored = tr.score(feats, spark.createDataFrame(rows, NODE_SCHEMA), "m", ["f0"])
+    assert len(scored._jdf.queryExecution().executedPlan().toString()) < 5000
+    assert scored.where("margin = cast(ticket_id as double)").count() == 1024
+
+
+def test_node_reached_twice_is_refused(spark):
+    rows = [("m", 0, 0, 0, 1.0, 1, 0, False, None, 5.0, 1.0), ("m", 0, 1, -1, None, None, None, None, 1.5, 5.0, None)]
+    with pytest.raises(ValueError, match="not a tree"):
+        tr.load_trees(spark.createDataFrame(rows, NODE_SCHEMA))
+
+
+def test_loss_after_every_tree_of_every_model(spark):
+    nodes = small_model(spark)
+    nodes = nodes.unionByName(nodes.where("tree_id = 1").withColumns({"model_name": F.lit("single"), "tree_id": F.lit(0)}))
+    feats = feature_rows(spark).select("ticket_id", (F.length("ticket_id") % 2).alias("escalated"),
+                                       *[F.col(FEATURES[i % 3]).alias(n) for i, n in enumerate(S.FEATURE_NAMES)])
+    got = {(r["model_name"], r["rounds"]): r["log_loss"] for r in tr.holdout_loss(feats, nodes).collect()}
+    want = {}
+    for model, trees in (("m", 2), ("single", 1)):
+        for t in range(1, trees + 1):
+            part = nodes.where((F.col("model_name") == model) & (F.col("tree_id") < t))
+            losses = [math.log1p(math.exp(-r["margin"] if r["escalated"] else r["margin"]))
+                      for r in tr.score(feats, part, model, keep=["escalated"]).collect()]
+            want[model, t] = sum(losses) / len(losses)
+    assert got == pytest.approx(want)
 
 
 def test_shap_matches_brute_force_and_adds_up(spark):
     nodes, feats = small_model(spark), feature_rows(spark)
-    ens = tr.load_ensembles(nodes)["m"]
+    trees = node_rows(nodes)
     shap = {r["ticket_id"]: r for r in tr.shap_values(feats, nodes, "m", FEATURES).collect()}
     margins = {r["ticket_id"]: r["margin"] for r in tr.score(feats, nodes, "m", FEATURES).collect()}
     for r in feats.collect():
         x = [r["f0"], r["f1"], r["f2"]]
-        base, phi = brute_shap(ens, x, 3)
+        base, phi = brute_shap(trees, x, 3)
         got = shap[r["ticket_id"]]
         assert math.isclose(got["base_value"], base, abs_tol=1e-12)
         for a, b in zip(got["contributions"], phi):
@@ -142,22 +203,9 @@ def test_incomplete_nodes_follow_the_rules(spark):
     feats = spark.createDataFrame([("a", 3.0, 0.0), ("b", None, 9.0)], "ticket_id string, f0 double, f1 double")
     got = {r["ticket_id"]: r["margin"] for r in tr.score(feats, nodes, "m", ["f0", "f1"]).collect()}
     assert got == {"a": 0.0, "b": 0.0}
-    walked = {r["ticket_id"]: r["margin"] for r in tr.score(feats, nodes, "m", ["f0", "f1"], max_nodes=0).collect()}
-    assert walked == got
 
 
 def test_feature_importance_sums_to_one(spark, sf0001):
     fi = tr.feature_importance(spark.read.parquet(f"{sf0001}/risk_trees.parquet"))
     for r in fi.groupBy("model_name").agg(F.sum("importance").alias("s")).collect():
         assert math.isclose(r["s"], 1.0, rel_tol=1e-9)
-
-
-def test_shap_in_tree_chunks_equals_single_pass(spark):
-    nodes, feats = small_model(spark), feature_rows(spark)
-    whole = {r["ticket_id"]: r for r in tr.shap_values(feats, nodes, "m", FEATURES).collect()}
-    chunked = {r["ticket_id"]: r for r in tr.shap_values(feats, nodes, "m", FEATURES, max_nodes=5).collect()}
-    assert whole.keys() == chunked.keys()
-    for key, r in whole.items():
-        assert math.isclose(r["base_value"], chunked[key]["base_value"], abs_tol=1e-12)
-        for a, b in zip(r["contributions"], chunked[key]["contributions"]):
-            assert math.isclose(a, b, abs_tol=1e-12)
