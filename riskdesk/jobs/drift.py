@@ -9,6 +9,7 @@ from riskdesk.jobs import features
 from riskdesk.operators import drift as dr
 from riskdesk.operators import features as ft
 from riskdesk.operators import validation as va
+from riskdesk.plans.runs import start_run
 from riskdesk.sources.tables import read_tickets
 
 
@@ -41,7 +42,8 @@ def drift_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dr.drift_report(drift_statistics(spark, base_dir))
+    """All drift tests with their verdicts, saved with a new run."""
+    return start_run(spark).save(dr.drift_report(drift_statistics(spark, base_dir)), "validation", "drift_report")
 
 
 def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskdesk import schema as S
 from riskdesk.jobs import sql_fragments as Q
 from riskdesk.operators import features as ft
+from riskdesk.plans.runs import start_run
 from riskdesk.sources.tables import read_tickets
 
 
@@ -52,8 +53,9 @@ def _dictionary_input(df: DataFrame) -> DataFrame:
 
 
 def label_encode_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Code dictionaries over all ticket rows."""
-    return ft.label_encode_fit(_dictionary_input(read_tickets(spark, base_dir)))
+    """Code dictionaries over all ticket rows, saved with a new run."""
+    return start_run(spark).save(ft.label_encode_fit(_dictionary_input(read_tickets(spark, base_dir))),
+                                 "transformation", "dictionaries")
 
 
 def label_encode_apply(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,11 +76,14 @@ def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serving features scaled with figures from the baseline (train) part of the creation order."""
+    """Serving features scaled with figures from the baseline (train) part of the creation order.
+
+    The figures are saved with a new run.
+    """
     tickets = read_tickets(spark, base_dir)
     sided = ft.ordered_sides(ft.serving_features(tickets, keep=["created_at"])).withColumn(
         "split", F.when(F.col("side") == "baseline", F.lit("train")).otherwise(F.lit("test"))).cache()
-    figures = ft.fit_scaler(sided.where(F.col("split") == "train"))
+    figures = start_run(spark).save(ft.fit_scaler(sided.where(F.col("split") == "train")), "transformation", "scaler")
     return ft.apply_scaler(sided, figures).select(S.KEY, "split", *S.FEATURE_NAMES)
 
 

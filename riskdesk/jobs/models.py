@@ -13,6 +13,7 @@ from riskdesk.operators import evaluation as ev
 from riskdesk.operators import features as ft
 from riskdesk.operators import reasons as rs
 from riskdesk.operators import trees as tr
+from riskdesk.plans.runs import start_run
 from riskdesk.sources.tables import read_table, read_tickets
 
 DEFAULT_MODEL = "boost_balanced"
@@ -85,9 +86,12 @@ def compare_saved_models(spark: SparkSession, base_dir: str, gate: float = 0.80)
 
 
 def predict_batch(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
-    """Score, band, flag, reasons and model name for every ticket row with one saved model."""
+    """Score, band, flag, reasons and model name for every ticket row with one saved model.
+
+    The scored table is written into the folder of a new run.
+    """
     from riskdesk.plans.scoring import predict
-    return predict(read_tickets(spark, base_dir), _nodes(spark, base_dir), model)
+    return start_run(spark).save(predict(read_tickets(spark, base_dir), _nodes(spark, base_dir), model), "scored")
 
 
 def review_queue(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL, k: int = 10) -> DataFrame:

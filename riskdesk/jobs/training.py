@@ -8,6 +8,7 @@ from riskdesk.jobs.io import TICKETS_TABLE, database_url, load_tickets_to_databa
 from riskdesk.operators import models as md
 from riskdesk.plans import training as tr
 from riskdesk.plans.runs import start_run
+from riskdesk.plans.scoring import predict_with_run
 from riskdesk.sources.tables import read_table, read_tickets
 
 
@@ -46,6 +47,15 @@ def train_boost_balanced(spark: SparkSession, base_dir: str) -> DataFrame:
     return _train_one(spark, base_dir, "LightGBM")
 
 
+def retrain_and_score(spark: SparkSession, base_dir: str, name: str = "Decision_Tree") -> DataFrame:
+    """Train one model on the tickets in a new run, then score every ticket from what that run saved."""
+    run = start_run(spark)
+    tickets = read_tickets(spark, base_dir)
+    tr.train_tabular(tr.prepare(tickets, run=run), run, specs=[md.SPECS[name]], enforce=False)
+    run.finish()
+    return predict_with_run(tickets, run.root, run.run_id)
+
+
 def train_tabular_models(spark: SparkSession, base_dir: str, gate: float = 0.80) -> DataFrame:
     run = start_run(spark)
     prepared = tr.prepare(read_tickets(spark, base_dir), run=run)

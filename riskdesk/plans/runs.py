@@ -33,7 +33,7 @@ class Run:
     spark: SparkSession
     root: str
     run_id: str
-    started_at: dt.datetime
+    started_at: dt.datetime | None = None
 
     @property
     def folder(self) -> str:
@@ -46,6 +46,12 @@ class Run:
     def path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
 
+    def save(self, table: DataFrame, *parts: str) -> DataFrame:
+        """Write a table into the run's folder and return it as read back."""
+        path = self.path(*parts)
+        table.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     def log_model(self, model_name: str, metrics: dict, params: dict | None = None,
                   model_path: str | None = None, finished_at: dt.datetime | None = None) -> None:
         """Append one row for a model to the run log."""
@@ -76,10 +82,8 @@ def read_run_log(spark: SparkSession, root: str | None = None) -> DataFrame:
             .where(F.col("model_name") != "_run"))
 
 
-def load_run_models(run_rows: DataFrame) -> dict:
-    """The saved pipeline models named by a run's log rows, loaded once by model name."""
+def load_run_model(run_rows: DataFrame, model_name: str):
+    """The fitted pipeline model that a run's log rows name."""
     from pyspark.ml import PipelineModel
 
-    paths = {r["model_name"]: r["model_path"] for r in run_rows.select("model_name", "model_path").collect()
-             if r["model_path"]}
-    return {name: PipelineModel.load(path) for name, path in paths.items()}
+    return PipelineModel.load(run_rows.where(run_rows.model_name == model_name).first()["model_path"])

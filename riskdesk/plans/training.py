@@ -114,6 +114,18 @@ def engineered(tickets: DataFrame) -> DataFrame:
         "combined_text", text.combined_text(summary="resolution_summary"))
 
 
+def encoded_features(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Key, label, text and the 12 unscaled features of engineered rows, coded with the given dictionaries."""
+    double = lambda name: F.col(name).cast("double").alias(name)
+    return ft.label_encode_apply(rows, dictionary).select(
+        S.KEY, S.LABEL, "combined_text",
+        *map(double, ["customer_segment", "product_area", "issue_type"]),
+        encoding.priority_code().cast("double").alias("priority"), *map(double, ["sla_plan", "resolution_time_hours"]),
+        F.coalesce(F.col("reopened"), F.lit(0)).cast("double").alias("reopened"),
+        F.coalesce(F.col("has_attachment"), F.lit(0)).cast("double").alias("has_attachment"),
+        *map(double, ["is_unresolved", "created_year", "created_month", "weekday_num"]))
+
+
 def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_SHARE,
             run: Run | None = None) -> PreparedSet:
     """Encoded, split and scaled features with label and text, keyed by ticket_id.
@@ -126,18 +138,7 @@ def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_S
     """
     rows = engineered(tickets)
     dictionary = ft.label_encode_fit(rows).cache()
-    encoded = ft.label_encode_apply(rows, dictionary)
-    feats = encoded.select(
-        S.KEY, S.LABEL, "combined_text",
-        *[F.col(c).cast("double").alias(c) for c in ["customer_segment", "product_area", "issue_type"]],
-        encoding.priority_code().cast("double").alias("priority"),
-        F.col("sla_plan").cast("double").alias("sla_plan"),
-        F.col("resolution_time_hours").cast("double"),
-        F.coalesce(F.col("reopened"), F.lit(0)).cast("double").alias("reopened"),
-        F.coalesce(F.col("has_attachment"), F.lit(0)).cast("double").alias("has_attachment"),
-        F.col("is_unresolved").cast("double"),
-        F.col("created_year").cast("double"), F.col("created_month").cast("double"),
-        F.col("weekday_num").cast("double"))
+    feats = encoded_features(rows, dictionary)
     split = ft.stratified_sides(feats, S.LABEL, seed, test_share)
     scaler = ft.fit_scaler(split.where(F.col("split") == "train")).cache()
     scaled = ft.apply_scaler(split, scaler).select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riskdesk.jobs import models, profiling
-from riskdesk.sources.tables import read_tickets
+from riskdesk.plans.scoring import predict
+from riskdesk.sources.tables import read_table, read_tickets
 
 
 def physical(df) -> str:
@@ -13,7 +14,7 @@ def physical(df) -> str:
 
 
 def test_batch_scoring_has_no_shuffle_and_no_row_udf(spark, sf001):
-    plan = physical(models.predict_batch(spark, sf001))
+    plan = physical(predict(read_tickets(spark, sf001), read_table(spark, sf001, "risk_trees"), "boost_balanced"))
     assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "MapInArrow" in plan
