@@ -97,13 +97,7 @@ def value_counts(df: DataFrame, columns: list[str] | None = None, top_n: int = 1
     return out.select("column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share"), "rank")
 
 
-# Up to this many distinct values in all, quantiles use Spark's frequency-weighted
-# percentile over the counts; beyond it, distributed running totals.
-SMALL_DISTINCT = 100_000
-
-
-def exact_quantiles(values: DataFrame, probs: list[float], names: list[str] | None = None,
-                    small_distinct: int | None = None) -> DataFrame:
+def exact_quantiles(values: DataFrame, probs: list[float], names: list[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics (position p (n - 1)), per column.
 
     ``values`` is a long (column_name, value) table. Values are counted per
@@ -113,17 +107,7 @@ def exact_quantiles(values: DataFrame, probs: list[float], names: list[str] | No
     """
     spark = values.sparkSession
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")).cache()
-    sizes = {r[0]: (r[1], r[2]) for r in counts.groupBy("column_name").agg(F.sum("n"), F.count(F.lit(1))).collect()}
-    limit = SMALL_DISTINCT if small_distinct is None else small_distinct
-    if sum(d for _, d in sizes.values()) <= limit:
-        # Few distinct values (checked): the frequency-weighted percentile's
-        # buffer holds at most that many entries.
-        q = counts.groupBy("column_name").agg(
-            F.percentile(F.col("value"), F.array(*[F.lit(p) for p in probs]), F.col("n")).alias("_q"))
-        names_df = spark.createDataFrame([(c,) for c in (names or sorted(sizes))], "column_name string")
-        return names_df.join(q, "column_name", "left").select(
-            "column_name", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
-    sizes = {c: n for c, (n, _) in sizes.items()}
+    sizes = {r[0]: r[1] for r in counts.groupBy("column_name").agg(F.sum("n")).collect()}
     wanted = {}
     for column, n in sizes.items():
         for p in probs:
@@ -141,6 +125,7 @@ def exact_quantiles(values: DataFrame, probs: list[float], names: list[str] | No
             for r in wanted[row["column_name"]]:
                 if row["cum_n"] - row["n"] <= r < row["cum_n"]:
                     picked[(row["column_name"], r)] = row["value"]
+    counts.unpersist()
     rows = []
     for column in (names or sorted(sizes)):
         n = sizes.get(column, 0)

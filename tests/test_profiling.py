@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
 from riskdesk import schema as S
 from riskdesk.operators import profiling as pr
 
@@ -74,13 +78,9 @@ def test_approximate_quartiles_within_rank_error(spark, sf001):
             assert below <= p + 0.01 and at_or_below >= p - 0.01
 
 
-def test_quantile_paths_agree(spark, sf001):
+def test_quantiles_match_interpolated_order_statistics(spark, sf001):
     t = spark.read.parquet(f"{sf001}/tickets.parquet")
     values = pr._nan_free_values(t, S.NUMERICAL_COLUMNS)
-    small = {r[0]: tuple(r[1:]) for r in pr.exact_quantiles(values, [0.25, 0.5, 0.75], S.NUMERICAL_COLUMNS).collect()}
-    big = {r[0]: tuple(r[1:]) for r in pr.exact_quantiles(values, [0.25, 0.5, 0.75], S.NUMERICAL_COLUMNS,
-                                                           small_distinct=0).collect()}
-    assert small.keys() == big.keys()
-    for c in small:
-        for a, b in zip(small[c], big[c]):
-            assert math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+    for row in pr.exact_quantiles(values, [0.25, 0.5, 0.75], S.NUMERICAL_COLUMNS).collect():
+        column = [r[0] for r in values.where(F.col("column_name") == row[0]).select("value").collect()]
+        assert row[1:] == pytest.approx(tuple(np.percentile(column, [25, 50, 75])), rel=1e-12, abs=1e-12)
