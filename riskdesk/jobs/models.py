@@ -11,6 +11,7 @@ from riskdesk.jobs import sql_fragments as Q
 from riskdesk.functions import labels
 from riskdesk.operators import evaluation as ev
 from riskdesk.operators import features as ft
+from riskdesk.operators import outcomes as oc
 from riskdesk.operators import reasons as rs
 from riskdesk.operators import trees as tr
 from riskdesk.plans.runs import start_run
@@ -99,6 +100,25 @@ def review_queue(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL,
     return queue(read_tickets(spark, base_dir), _nodes(spark, base_dir), model, k)
 
 
+def score_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed escalation rate per probability band of every saved model, to check the risk levels."""
+    return oc.calibration(scored_tickets(spark, base_dir))
+
+
+def review_queue_capacity(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL, share: float = 0.10) -> DataFrame:
+    """Share of escalations caught when reviewers can look at a fixed share of each day's tickets."""
+    from riskdesk.plans.scoring import review_capacity
+
+    return review_capacity(read_tickets(spark, base_dir), _nodes(spark, base_dir), model, share)
+
+
+def accounts_at_risk(spark: SparkSession, base_dir: str, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Flagged and escalated tickets and the riskiest ticket per customer."""
+    labelled = read_tickets(spark, base_dir).withColumn(S.LABEL, labels.escalated())
+    feats = ft.serving_features(labelled, keep=[S.LABEL, "customer_id"])
+    return oc.accounts_at_risk(tr.score(feats, _nodes(spark, base_dir), model, keep=[S.KEY, S.LABEL, "customer_id"]))
+
+
 # DuckDB SQL stating what feature_importance returns (tests compare the job with it).
 FEATURE_IMPORTANCE_SQL = """
 WITH n AS (SELECT DISTINCT model_name, tree_id, node_id, feature, gain FROM risk_trees WHERE feature >= 0),
@@ -265,3 +285,41 @@ SELECT t.day, t.rank, t.ticket_id, t.probability, t.escalated, d.day_escalations
        SUM(t.escalated) OVER (PARTITION BY t.day) / NULLIF(CAST(d.day_escalations AS DOUBLE), 0) AS caught_share
 FROM top t JOIN daily d ON d.day = t.day
 """
+
+_LEVEL = """CASE WHEN {p} > 0.75 THEN 'Critical' WHEN {p} > 0.5 THEN 'High' WHEN {p} > 0.2 THEN 'Medium' ELSE 'Low' END"""
+
+SCORE_CALIBRATION_SQL = WALKED_LEAVES_SQL + f""",
+edges AS (SELECT CAST(i AS INTEGER) AS band, (i - 1) / 20.0::DOUBLE AS lower, i / 20.0::DOUBLE AS upper FROM range(1, 21) r(i)),
+b AS (SELECT model_name, band, lower, upper, {_LEVEL.format(p="upper - 0.01")} AS risk_level, COUNT(*) AS ticket_rows,
+             COUNT(*) FILTER (WHERE escalated = 1) AS escalations, AVG(probability) AS mean_probability
+      FROM scores JOIN edges ON (probability > lower OR band = 1) AND probability <= upper GROUP BY ALL)
+SELECT *, escalations / ticket_rows AS observed_rate,
+       SUM(escalations) OVER (PARTITION BY model_name, risk_level) / SUM(ticket_rows) OVER (PARTITION BY model_name, risk_level)
+         AS level_rate
+FROM b
+"""
+
+REVIEW_QUEUE_CAPACITY_SQL = WALKED_LEAVES_SQL + """,
+own AS (SELECT * FROM scores WHERE model_name = 'boost_balanced' AND day IS NOT NULL),
+daily AS (SELECT day, COUNT(*) AS day_tickets, CAST(ceil(COUNT(*) * 0.10) AS BIGINT) AS budget,
+                 COUNT(*) FILTER (WHERE escalated = 1) AS day_escalations FROM own GROUP BY day),
+queue AS (SELECT day, escalated, row_number() OVER (PARTITION BY day ORDER BY probability DESC, ticket_id, escalated) AS place
+          FROM own WHERE probability > 0.5),
+seen AS (SELECT q.day, COUNT(*) AS reviewed, COUNT(*) FILTER (WHERE escalated = 1) AS caught
+         FROM queue q JOIN daily d ON d.day = q.day AND place <= budget GROUP BY q.day)
+SELECT d.day, day_tickets, budget, coalesce(reviewed, 0) AS reviewed, day_escalations, coalesce(caught, 0) AS caught,
+       coalesce(caught, 0) / NULLIF(day_escalations, 0) AS caught_share,
+       SUM(coalesce(caught, 0)) OVER () / NULLIF(SUM(day_escalations) OVER (), 0) AS total_caught_share
+FROM daily d LEFT JOIN seen s ON s.day = d.day
+"""
+
+ACCOUNTS_AT_RISK_SQL = WALKED_LEAVES_SQL.replace("ticket_id, escalated, CAST", "ticket_id, customer_id, escalated, CAST").replace(
+    "f.ticket_id, f.escalated", "f.ticket_id, f.customer_id, f.escalated").replace(
+    _SERVING_ROWS, _SERVING_ROWS.replace("SELECT ticket_id,", "SELECT ticket_id, customer_id,", 1)) + f""",
+t AS (SELECT customer_id, ticket_id, MAX(probability) AS p, MAX(escalated) AS escalated
+      FROM scores WHERE model_name = 'boost_balanced' GROUP BY ALL)
+SELECT customer_id, COUNT(*) AS tickets, COUNT(*) FILTER (WHERE p > 0.5) AS flagged,
+       COUNT(*) FILTER (WHERE escalated = 1) AS escalated, MAX(p) AS max_probability,
+       first(ticket_id ORDER BY p DESC, ticket_id) AS riskiest_ticket, {_LEVEL.format(p="MAX(p)")} AS risk_level
+FROM t GROUP BY customer_id
+"""
