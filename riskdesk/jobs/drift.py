@@ -9,8 +9,9 @@ from riskdesk.jobs import features
 from riskdesk.operators import drift as dr
 from riskdesk.operators import features as ft
 from riskdesk.operators import validation as va
+from riskdesk.plans.monitoring import monitor
 from riskdesk.plans.runs import start_run
-from riskdesk.sources.tables import read_tickets
+from riskdesk.sources.tables import read_table, read_tickets
 
 
 def sided_tickets(df: DataFrame, n: int | None = None) -> DataFrame:
@@ -46,6 +47,19 @@ def drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return start_run(spark).save(dr.drift_report(drift_statistics(spark, base_dir)), "validation", "drift_report")
 
 
+def drift_report_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The drift tests on each customer segment alone, to find whose tickets moved."""
+    tickets = read_tickets(spark, base_dir).select(S.KEY, "created_at", "customer_segment", *S.NUMERICAL_COLUMNS)
+    report = dr.report_by_group(ft.ordered_sides(tickets), "customer_segment")
+    return report.withColumnRenamed("dataset_drift", "segment_drift")
+
+
+def monitor_serving(spark: SparkSession, base_dir: str, model: str = "boost_balanced") -> DataFrame:
+    """Monthly volume, rejects, flagged share and drift of the scoring requests, kept with a new run."""
+    return monitor(read_tickets(spark, base_dir), read_table(spark, base_dir, "ticket_requests"),
+                   read_table(spark, base_dir, "risk_trees"), model, start_run(spark))
+
+
 def validate_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return va.validate_schema(read_tickets(spark, base_dir))
 
