@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskdesk.jobs.io import TICKETS_TABLE, database_url, load_tickets_to_database
 from riskdesk.operators import models as md
+from riskdesk.plans import serving
 from riskdesk.plans import training as tr
 from riskdesk.plans.runs import start_run
 from riskdesk.plans.scoring import predict_with_run
+from riskdesk.session import checkpoint_root
 from riskdesk.sources.tables import read_table, read_tickets
 
 
@@ -75,3 +77,31 @@ def train_end_to_end(spark: SparkSession, base_dir: str, url: str | None = None,
     run = start_run(spark)
     return tr.train_end_to_end(spark, run, read_table(spark, base_dir, "wordpiece_vocab"), TICKETS_TABLE,
                                database_url(url), gate)
+
+
+def transform_new_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of the accepted requests by the dictionaries and scaler that preparing the tickets saved."""
+    run = start_run(spark)
+    tr.prepare(read_tickets(spark, base_dir), run=run)
+    return serving.request_features(read_table(spark, base_dir, "ticket_requests"), run).drop("combined_text")
+
+
+def serve_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted requests scored by the newest finished run's boosted model; trains one first if there is none."""
+    root = checkpoint_root(spark)
+    model = (serving.newest_model(spark, root, serving.TABULAR_MODEL.name)
+             or serving.train_tabular_run(read_tickets(spark, base_dir), root))
+    return serving.serve(read_table(spark, base_dir, "ticket_requests"), model)
+
+
+def serve_fused_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same with the newest model on features and text vectors."""
+    root = checkpoint_root(spark)
+    model = (serving.newest_model(spark, root, serving.TEXT_MODEL.name)
+             or serving.train_text_run(read_tickets(spark, base_dir), read_table(spark, base_dir, "wordpiece_vocab"), root))
+    return serving.serve(read_table(spark, base_dir, "ticket_requests"), model)
+
+
+def fusion_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What ticket text adds: the same model on features, on text vectors and on both."""
+    return serving.fusion_gain(read_tickets(spark, base_dir), read_table(spark, base_dir, "wordpiece_vocab"), start_run(spark))
