@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskdesk import schema as S
 from riskdesk.functions import calendar, encoding, labels, text
-from riskdesk.operators.ordering import with_order_index
+from riskdesk.operators.ordering import with_first_rows
 
 # Dictionaries and scaler figures up to this many entries are applied as literal
 # maps inside the projection; larger ones are joined by key.
@@ -237,16 +237,12 @@ def ordered_sides(df: DataFrame, share: float = S.BASELINE_SHARE,
                   time_col: str = "created_at", side_col: str = "side", n: int | None = None) -> DataFrame:
     """Add ``side``: baseline for the first floor(share n) rows in creation order, else current.
 
-    Order: parsed creation time (unparseable last), then ticket_id. The
-    position comes from the distributed order index, so no single task sorts
-    the table.
+    Order: parsed creation time (unparseable last), then ticket_id. Only these keys are sorted, over all tasks.
     """
     n = df.count() if n is None else n
-    cut = baseline_size(n, share)
-    order = [calendar.parse_created_at(F.col(time_col)).asc_nulls_last(), F.col(S.KEY).asc_nulls_last()]
-    indexed = with_order_index(df, order, "_pos")
-    return indexed.withColumn(side_col, F.when(F.col("_pos") < cut, F.lit("baseline"))
-                              .otherwise(F.lit("current"))).drop("_pos")
+    keys = [calendar.parse_created_at(F.col(time_col)).cast("string"), F.col(S.KEY)]
+    split = with_first_rows(df, keys, {None: baseline_size(n, share)}, "_first")
+    return split.withColumn(side_col, F.when(F.col("_first"), F.lit("baseline")).otherwise(F.lit("current"))).drop("_first")
 
 
 def ordered_split(df: DataFrame, share: float = S.BASELINE_SHARE) -> DataFrame:
@@ -276,15 +272,8 @@ def stratified_sides(df: DataFrame, label: str = S.LABEL, seed: int = S.SEED,
         quota[c] = min(counts[c], math.ceil(round(test_share * counts[c], 9)))
     if classes:
         quota[classes[-1]] = max(0, total_test - sum(quota.values()))
-    order = [F.xxhash64(F.lit(seed), F.col(S.KEY)).asc(), _row_fingerprint(df).asc()]
-    indexed = with_order_index(df, order, "_pos", group_cols=[label])
-    limit = None
-    for c, q in quota.items():
-        cond = F.col(label).isNull() if c is None else (F.col(label) == c)
-        limit = F.when(cond, F.lit(q)) if limit is None else limit.when(cond, F.lit(q))
-    limit = limit if limit is not None else F.lit(0)
-    return indexed.withColumn(split_col, F.when(F.col("_pos") < limit, F.lit("test"))
-                              .otherwise(F.lit("train"))).drop("_pos")
+    split = with_first_rows(df, [F.xxhash64(F.lit(seed), F.col(S.KEY))], quota, "_first", label)
+    return split.withColumn(split_col, F.when(F.col("_first"), F.lit("test")).otherwise(F.lit("train"))).drop("_first")
 
 
 def stratified_split(df: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_SHARE) -> DataFrame:

@@ -9,6 +9,8 @@ of the order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _POS = "_order_pos"
 _UID = "_order_uid"
 _FP = "_order_fingerprint"
 _BUCKET = "_order_bucket"
+_PLACE = "_order_place"
+_AT = "_order_at"
 _OFFSET_BITS = 33  # monotonically_increasing_id keeps the partition in the upper bits
 
 
@@ -125,13 +129,29 @@ def with_running_totals(df: DataFrame, order: list[Column], value_cols: list[str
     return out if index_col else out.drop(idx)
 
 
-def with_next(df: DataFrame, index_col: str, value_col: str, next_col: str,
-              group_cols: list[str] | None = None) -> DataFrame:
-    """Add next_col, value_col of the row at index + 1 in the same group (null for the last)."""
-    group_cols = list(group_cols or [])
-    nxt = df.select(*[F.col(g).alias(f"_n_{g}") for g in group_cols],
-                    (F.col(index_col) - 1).alias("_n_idx"), F.col(value_col).alias(next_col))
-    cond = df[index_col] == nxt["_n_idx"]
-    for g in group_cols:
-        cond = cond & df[g].eqNullSafe(nxt[f"_n_{g}"])
-    return df.join(nxt, cond, "left").drop("_n_idx", *[f"_n_{g}" for g in group_cols])
+def with_first_rows(df: DataFrame, keys: list[Column], quotas: dict, flag: str, group: str | None = None) -> DataFrame:
+    """Add ``flag``: whether a row is among the first ``quotas[g]`` rows of its group g, in ascending order of the keys.
+
+    Nulls come last, and a hash of the whole row breaks ties. Only the keys and this hash are sorted. The first row
+    beyond each quota is looked up there, and every row is then compared with it where it is, so wide rows
+    never move. Just the copies of such a row, when they lie on both sides, are numbered. Without a group, quotas has the key None.
+    """
+    parts = [part for key in keys for part in (key.isNull(), key)] + [F.xxhash64(*df.columns)]
+    placed = df.withColumn(_PLACE, F.struct(*[part.alias(f"k{i}") for i, part in enumerate(parts)]))
+    groups, place = [group] if group else [], F.col(_PLACE)
+    inside = {g: F.col(group).eqNullSafe(F.lit(g)) if group else F.lit(True) for g in quotas}
+    sorted_keys = with_order_index(placed.select(*groups, _PLACE), [place.asc()], _AT, groups)
+    at_quota = reduce(Column.__or__, [inside[g] & (F.col(_AT) == quota) for g, quota in quotas.items()], F.lit(False))
+    types = [field.dataType for field in placed.schema[_PLACE].dataType]
+    edges = {row[group] if group else None: F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (v, t) in enumerate(zip(row[_PLACE], types))])
+             for row in sorted_keys.where(at_quota).collect()}
+    # A group without an edge has no row beyond its quota.
+    first = reduce(Column.__or__, [inside[g] & (place < edges[g] if g in edges else F.lit(True)) for g in quotas], F.lit(False))
+    flagged = placed.withColumn(flag, first)
+    copies = {g: quotas[g] - sorted_keys.where(inside[g] & (place < edge)).count() for g, edge in edges.items()}
+    if any(copies.values()):
+        on_edge = reduce(Column.__or__, [inside[g] & (place == edges[g]) for g in edges])
+        numbered = with_order_index(placed.where(on_edge), [], _AT, groups)
+        within = reduce(Column.__or__, [inside[g] & (F.col(_AT) < n) for g, n in copies.items()])
+        flagged = flagged.where(~on_edge).unionByName(numbered.withColumn(flag, within).drop(_AT))
+    return flagged.drop(_PLACE)

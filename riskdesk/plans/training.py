@@ -132,9 +132,9 @@ def prepare(tickets: DataFrame, seed: int = S.SEED, test_share: float = S.TEST_S
 
     The summary is filled before the text is combined, so a missing summary
     reads 'unresolved' in training exactly as in serving. Dictionaries are
-    fitted on all rows, the scaler on train rows only. The split assignment
-    reads checkpointed sorted slices, so the scaler and the written table see
-    the same assignment.
+    fitted on all rows, the scaler on train rows only. The split depends on
+    each row's values alone, so the scaler and the written table see the same
+    assignment, and ticket text is never shuffled.
     """
     rows = engineered(tickets)
     dictionary = ft.label_encode_fit(rows).cache()

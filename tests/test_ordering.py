@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from riskdesk.operators.ordering import with_next, with_order_index, with_running_totals
+from riskdesk.operators.ordering import with_first_rows, with_order_index, with_running_totals
 
 
 def _rows(n=300, seed=7):
@@ -45,7 +46,7 @@ def test_running_totals_match_cumulative_sums(spark):
     df = spark.createDataFrame(rows, "g string, v double, c int").repartition(6)
     out = with_running_totals(df, [F.col("v").asc()], ["c"], ["g"], index_col="i", bucket_rows=16,
                               num_partitions=5, lag_cols=["v"])
-    out = with_next(out, "i", "v", "nv", ["g"]).collect()
+    out = out.collect()
     for g in ("x", "y", "z"):
         mine = sorted((r for r in out if r["g"] == g), key=lambda r: r["v"])
         expected = [r[2] for r in sorted((r for r in rows if r[0] == g), key=lambda r: r[1])]
@@ -54,5 +55,25 @@ def test_running_totals_match_cumulative_sums(spark):
             total += expected[k]
             assert r["cum_c"] == total
             assert r["i"] == k
-            assert r["nv"] == (mine[k + 1]["v"] if k + 1 < len(mine) else None)
             assert r["prev_v"] == (mine[k - 1]["v"] if k > 0 else None)
+
+
+@pytest.mark.parametrize("copies", [1, 40])
+def test_first_rows_fill_each_quota_in_order_even_among_copies(spark, copies):
+    rows = _rows() + [("b", 2.0, 2)] * copies
+    df = spark.createDataFrame(rows, "g string, v double, w int").repartition(7)
+    key = lambda r: (r["v"] is None, r["v"] or 0.0)
+    for quotas, group in (({"a": 0, "b": 70, None: 10_000}, "g"), ({None: 123}, None), ({None: 0}, None)):
+        out = with_first_rows(df, [F.col("v")], quotas, "first", group).collect()
+        assert sorted(map(repr, rows)) == sorted(repr(tuple(r)[:3]) for r in out)
+        for g, quota in quotas.items():
+            mine = [r for r in out if group is None or r["g"] == g]
+            first, rest = [r for r in mine if r["first"]], [r for r in mine if not r["first"]]
+            assert len(first) == min(quota, len(mine))
+            assert not first or not rest or max(map(key, first)) <= min(map(key, rest))
+
+
+def test_only_copies_are_numbered_on_the_edge(spark):
+    df = spark.createDataFrame([(1,)] * 50 + [(2,)] * 50, "v int")
+    out = with_first_rows(df, [F.col("v")], {None: 30}, "first").groupBy("v").agg(F.count_if("first").alias("n")).collect()
+    assert {r["v"]: r["n"] for r in out} == {1: 30, 2: 0}
