@@ -43,10 +43,22 @@ def test_jdbc_replaces_and_reads_in_parallel(spark):
     assert jdbc.replace_table(df, "tickets", url) == df.count()
     assert jdbc.replace_table(df, "tickets", url) == df.count()
     back = jdbc.read_tickets_table(spark, "tickets", url)
-    assert back.rdd.getNumPartitions() == 11
+    assert back.rdd.getNumPartitions() == 1
     assert _normalised(back) == _normalised(df)
 
 
+def test_key_ranges_follow_the_row_count_and_read_every_row_once(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    odd_keys = spark.createDataFrame([(key,) for key in ["it's", "", "Ü1", "t1"] + ["T5"] * 20], "ticket_id string")
+    df = tricky_tickets(spark).unionByName(odd_keys, allowMissingColumns=True)
+    jdbc.replace_table(df, "tickets", url)
+    ranges = jdbc.key_ranges(spark, "tickets", url, rows_per_range=4)
+    back = jdbc.read_tickets_table(spark, "tickets", url, ranges)
+    assert back.rdd.getNumPartitions() == len(ranges) > 3
+    assert _normalised(back) == _normalised(df)
+    assert len(jdbc.key_ranges(spark, "tickets", url, rows_per_range=12)) < len(ranges)
+
+
 def test_split_store_reads_one_split(spark):
     df = spark.createDataFrame([(f"T{i}", "train" if i % 5 else "test", float(i)) for i in range(50)],
                                "ticket_id string, split string, x double")

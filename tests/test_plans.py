@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riskdesk.jobs import models, profiling
+from riskdesk.plans import training
 from riskdesk.plans.scoring import predict
 from riskdesk.sources.tables import read_table, read_tickets
 
@@ -38,3 +39,8 @@ def test_filters_reach_the_scan(spark, sf001):
     df = read_tickets(spark, sf001).where(F.col("status") == "open").select("ticket_id")
     plan = physical(df)
     assert "EqualTo(status,open)" in plan
+
+
+def test_preparing_a_training_set_does_not_move_ticket_text(spark, sf001):
+    plan = physical(training.prepare(read_tickets(spark, sf001)).table)
+    assert "combined_text" in plan and "Exchange" not in plan
