@@ -1,26 +1,17 @@
-"""Approximate nearest neighbours by cosine on a neighbour graph built with NN-descent."""
+"""Exact nearest neighbours by cosine, from matrix products of all queries with all vectors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import LongType
 
 from riskdesk.llm.common import checkpoint, python_ready
 
-#: Neighbours each vector keeps in the graph.
-DEGREE = 16
-#: Random orders of all vectors from which the graph starts, and vectors compared at once in each.
-ORDERS, STRETCH = 3, 256
-DESCENT_ROUNDS = 3
-#: Others that each member of a neighbourhood is introduced to in a round.
-INTRODUCED = 5
-#: Best vectors a search remembers, how many of them it follows at a time, and how often at most.
-BEAM, FOLLOWED, SEARCH_STEPS = 40, 10, 6
+#: Queries that meet a part of the vectors together, and how many of them are multiplied at a time.
+QUERY_BLOCK, COMPARED = 16_384, 256
+#: Parts into which the vectors are dealt at least, and vectors of a part on average at most.
+LEAST_PARTS, LARGEST_PART = 64, 50_000
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -52,146 +43,71 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
             .select(F.col("copies")[0].alias("node"), "vec", "copies"))
 
 
-def _short_codes(vec: Column) -> Column:
-    """The direction in one signed byte for each component, for comparing while the graph is built."""
-    @F.pandas_udf("binary")
-    def code(vectors: pd.Series) -> pd.Series:
-        block = np.stack(vectors.to_list()) if len(vectors) else np.empty((0, 1))
-        return pd.Series([r.tobytes() for r in np.round(127 * block / np.abs(block).max(axis=1, keepdims=True)).astype(np.int8)])
-    return code(vec)
-
-
-def _unit(codes: list[bytes]) -> np.ndarray:
-    block = np.frombuffer(b"".join(codes), dtype=np.int8).reshape(len(codes), -1).astype(np.float32)
-    return block / np.maximum(np.linalg.norm(block, axis=1, keepdims=True), 1e-9)
-
-
-def _best(near: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the best others in each row of a square similarity table."""
-    np.fill_diagonal(near, -2)
-    count = min(count, len(near) - 1)
-    if count < 1:
-        return np.empty(0, int), np.empty(0, int)
-    best = np.argpartition(-near, count - 1, axis=1)[:, :count]
-    return np.repeat(np.arange(len(near)), count), best.ravel()
-
-
-LINKS = "node long, other long, near float"
-
-
-def _link_batch(ids: np.ndarray, near: np.ndarray, count: int) -> list[np.ndarray]:
-    rows, columns = _best(near, count)
-    return [ids[rows], ids[columns], near[rows, columns]]
-
+def _unit(vectors: pa.ChunkedArray) -> np.ndarray:
+    block = vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+    block = block / np.abs(block).max(axis=1, keepdims=True)
+    return block / np.linalg.norm(block, axis=1, keepdims=True)
 
-def _starting_links(nodes: DataFrame, seed: int) -> DataFrame:
-    """Links between vectors that stand close in an order by the signs of random projections."""
-    @F.pandas_udf(LongType())
-    def place(codes: pd.Series) -> pd.Series:
-        unit = _unit(codes.to_list())
-        planes = np.random.default_rng(seed).standard_normal((unit.shape[1], 24))
-        return pd.Series((unit @ planes > 0) @ (1 << np.arange(24)))
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, codes = [], []
+def best_others(near: np.ndarray, nodes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column numbers of the highest scores in each row; of equal ones, those with the smallest nodes."""
+    if near.shape[1] <= count:
+        return np.nonzero(near > -2)
+    least = np.partition(near, -count, axis=1)[:, -count][:, None]
+    chosen = near >= least
+    for row in np.flatnonzero(chosen.sum(axis=1) > count):
+        equal = np.flatnonzero(near[row] == least[row])
+        spare = chosen[row].sum() - count
+        chosen[row, equal[np.argsort(nodes[equal], kind="stable")[-spare:]]] = False
+    return np.nonzero(chosen & (near > -2))
 
-        def stretch() -> pa.RecordBatch:
-            unit = _unit(codes)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in _link_batch(np.array(ids), unit @ unit.T, DEGREE)], ["node", "other", "near"])
 
-        for batch in batches:
-            for node, code in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids.append(node)
-                codes.append(code)
-                if len(ids) == STRETCH:
-                    yield stretch()
-                    ids, codes = [], []
-        if len(ids) > 1:
-            yield stretch()
+def search_all(queries: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """For each query (query, vec) that is a node itself: the nearest other nodes, as (query, node, score).
 
-    placed = checkpoint(nodes.select("node", "code", place("code").alias("place")))
-    return placed.repartitionByRange("place", "node").sortWithinPartitions("place", "node").select("node", "code").mapInArrow(link, LINKS)
-
-
-def _closest(links: DataFrame, count: int = DEGREE) -> DataFrame:
-    """The best links of each node, each once."""
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("near"), "other"))
-    return links.distinct().withColumn("n", rank).where(F.col("n") <= count).drop("n")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each node's links and its best incoming ones."""
-    incoming = links.select(F.col("other").alias("node"), F.col("node").alias("other"), "near")
-    return links.unionByName(_closest(incoming)).distinct()
-
-
-def neighbour_graph(nodes: DataFrame, rounds: int = DESCENT_ROUNDS) -> DataFrame:
-    """Links (node, other, near) from each node of (node, code) to its nearest found.
-
-    In each round, nodes that share a neighbour are introduced to each other by joins, and every node
-    keeps its best links. A neighbourhood has at most 2 * DEGREE members, however common a node is as a neighbour.
+    Every query is compared with every node. Blocks of queries meet parts of the nodes, each pair
+    of them as one matrix product, and the best of each part are ranked together.
     """
-    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [[np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)]]
-            for members, codes in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                unit = _unit(codes)
-                found.append(_link_batch(np.array(members), unit @ unit.T, INTRODUCED))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["node", "other", "near"])
-
-    links = _starting_links(nodes, 0)
-    for seed in range(1, ORDERS):
-        links = links.unionByName(_starting_links(nodes, seed))
-    links = checkpoint(_closest(links))
-    for _ in range(rounds):
-        around = (_both_ways(links).join(nodes.withColumnRenamed("node", "other"), "other")
-                  .groupBy("node").agg(F.collect_list("other").alias("members"), F.collect_list("code").alias("codes")))
-        links = checkpoint(_closest(links.unionByName(around.select("members", "codes").mapInArrow(introduce, LINKS))))
-    return links
-
-
-def search_graph(queries: DataFrame, nodes: DataFrame, links: DataFrame, count: int) -> DataFrame:
-    """For each query (query, vec) that is a node itself: the nearest other nodes found, as (query, node, score).
-
-    A greedy search starts at the query's own place in the graph and follows the links of the best
-    nodes seen so far, until these lead to no better ones.
-    """
-    vectors = nodes.select("node", "vec")
-    outward = checkpoint(_both_ways(links).select("node", "other"))
+    blocks = -(-queries.count() // QUERY_BLOCK) or 1
+    parts = max(LEAST_PARTS, -(-nodes.count() // LARGEST_PART))
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+    asked = queries.select(dealt("query", blocks).alias("block"), numbers(parts).alias("part"), "query", "vec")
+    offered = nodes.select(numbers(blocks).alias("block"), dealt("vec", parts).alias("part"), "node", "vec")
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if len(left) and len(right):
+            query, node, own, other = left["query"].to_numpy(), right["node"].to_numpy(), _unit(left["vec"]), _unit(right["vec"])
+            for start in range(0, len(query), COMPARED):
+                ids = query[start:start + COMPARED]
+                near = (own[start:start + COMPARED] @ other.T).round(12)
+                near[ids[:, None] == node] = -2
+                row, column = best_others(near, node, count)
+                found.append((ids[row], node[column], near[row, column]))
+        return pa.table([np.concatenate(x) for x in zip(*found)], ["query", "node", "score"])
+
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    seen = checkpoint(queries.select("query", F.col("query").alias("node"), F.lit(1.0).alias("score"), F.lit(False).alias("followed")))
-    for _ in range(SEARCH_STEPS):
-        ranked = seen.withColumn("n", F.row_number().over(Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")))
-        follow = ~F.col("followed") & (F.col("n") <= FOLLOWED)
-        reached = (ranked.where(follow).join(outward, "node").select("query", F.col("other").alias("node")).distinct()
-                   .join(seen.select("query", "node"), ["query", "node"], "left_anti")
-                   .join(queries.withColumnRenamed("vec", "own"), "query").join(vectors, "node")
-                   .select("query", "node", cosine(F.col("own"), F.col("vec")).alias("score"), F.lit(False).alias("followed")))
-        seen = checkpoint(ranked.select("query", "node", "score", (F.col("followed") | follow).alias("followed")).unionByName(reached)
-                          .withColumn("n", F.row_number().over(best)).where(F.col("n") <= BEAM).drop("n"))
-        if seen.where("not followed").isEmpty():
-            break
-    return (seen.where("node != query").withColumn("n", F.row_number().over(best)).where(F.col("n") <= count)
-            .select("query", "node", "score"))
+    return (asked.groupBy("block", "part").cogroup(offered.groupBy("block", "part")).applyInArrow(compare, "query long, node long, score double")
+            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= count).drop("n"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
-    """The nearest vectors found for each query row, by cosine in double precision, best first.
+    """The nearest vectors for each query row, by cosine in double precision, best first.
 
-    vectors has columns vec_id and embedding. Every usable row is indexed; a query is not its own neighbour.
+    vectors has columns vec_id and embedding. Every usable row is compared; a query is not its own neighbour.
     Equal scores go to the smaller vec_id. Rows with equal vectors are found together, so very common vectors are no burden;
     rows that repeat a vec_id count once for each different vector. Rows without an id take no part, nor do vectors
     without a direction (see usable_vectors). With fewer others than count, all are returned. Other columns are ignored.
     """
     python_ready()
     usable = checkpoint(usable_vectors(vectors).distinct())
-    nodes = checkpoint(distinct_vectors(usable, count + 1).withColumn("code", _short_codes(F.col("vec"))))
-    links = neighbour_graph(nodes.select("node", "code"))
+    nodes = checkpoint(distinct_vectors(usable, count + 1))
 
     asked = checkpoint(usable.where(is_query).join(nodes.select("vec", F.col("node").alias("query")), "vec")
                        .select(F.col("vec_id").alias("query_id"), "query", F.col("vec").alias("own")))
-    searched = asked.groupBy("query").agg(F.first("own").alias("vec"))
-    near = search_graph(searched, nodes, links, count).select("query", "node")
+    searched = checkpoint(asked.groupBy("query").agg(F.first("own").alias("vec")))
+    near = search_all(searched, nodes.select("node", "vec"), count).select("query", "node")
     near = near.unionByName(searched.select("query", F.col("query").alias("node")))
     found = (asked.join(near, "query").join(nodes.select("node", "vec", "copies"), "node")
              .select("query_id", F.explode("copies").alias("vec_id"), cosine(F.col("own"), F.col("vec")).alias("score"))

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,6 +193,17 @@ def test_nearest_neighbours(spark):
     assert found.query_id.nunique() == 8 and hits >= 0.9 * 40
 
 
+def test_nearest_neighbours_in_a_larger_table(spark):
+    vectors = np.random.default_rng(6).standard_normal((10_000, 64))
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(10_000), "embedding": list(vectors)}), "vec_id long, embedding array<float>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 100 == 0).toPandas().sort_values(["query_id", "rank"])
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit[::100] @ unit.T
+    near[np.arange(100), np.arange(0, 10_000, 100)] = -2
+    assert found.vec_id.to_numpy().reshape(100, 5).tolist() == np.argsort(-near, axis=1)[:, :5].tolist()
+
+
 def test_empty_tables(spark, docs):
     none, tokenizer = docs.limit(0), default_tokenizer()
     labels = spark.createDataFrame([], "doc_id long, toxic int")
