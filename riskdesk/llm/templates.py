@@ -11,11 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StringType
 
-from riskdesk.llm.common import checkpoint, python_ready, whole_text
+from riskdesk.llm.common import WORD_PATTERN, checkpoint, python_ready, whole_text
 
 LEADING_WORDS = 3
-#: Shorter lines are too likely to recur by chance.
-LEAST_WORDS = 4
 #: A template recurs when this many documents have it.
 LEAST_DOCUMENTS = 10
 #: Share of a template's words that must be fixed.
@@ -26,11 +24,11 @@ LEAF_BITS = 22
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each document's different lines with their leaf; long enough lines only."""
+    """Each document's different lines with their leaf; blank lines are left out."""
     words = F.split("line", " ")
     leading = F.transform(F.slice(words, 1, LEADING_WORDS), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
     return (docs.select("doc_id", F.explode(F.array_distinct(F.split(whole_text(), "\n"))).alias("line"))
-            .withColumn("size", F.size(words)).where(F.col("size") >= LEAST_WORDS)
+            .withColumn("size", F.size(words)).where(F.col("line").rlike(WORD_PATTERN))
             .withColumn("leaf", F.xxhash64("size", leading)))
 
 
@@ -89,6 +87,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
 
     A line is dropped when at least least_documents documents have its template. The document with the smallest
     doc_id keeps it, so text that only exists in copies is not lost. A line that repeats within a document counts once.
+    Lines of any length are dropped, down to a single word; blank lines stay.
 
     Null texts stay null and a document may end up empty. Rows that repeat a doc_id count as documents of their own
     and lose the same lines. Rows without an id are never the first. An empty table gives no rows.

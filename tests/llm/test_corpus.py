@@ -169,6 +169,13 @@ def test_recurring_templates_go_except_for_the_first(spark):
     assert all(found[i].text == f"{sentence(i, 12)}\n{sentence(i + 500, 9)}" for i in range(1, 30))
 
 
+def test_short_recurring_lines_go_too(spark):
+    made = [(i, f"{sentence(i, 12)}\n\nAll rights reserved.\nMenu\nPage {i}\n\n{sentence(i + 500, 2)}") for i in range(30)]
+    found = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert found[0] == made[0][1]
+    assert all(found[i] == f"{sentence(i, 12)}\n\n\n{sentence(i + 500, 2)}" for i in range(1, 30))
+
+
 def test_repeated_passages(spark):
     passage, short = sentence(77, 55), sentence(78, 45)
     made = [(i, f"{sentence(100 + i, 30 + i)} {passage if i < 3 else short if i < 6 else ''} {sentence(200 + i, 40)}") for i in range(12)]
