@@ -109,11 +109,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents, unchanged, that are the smallest doc_id of their group of near-duplicates.
+    """The documents, unchanged: of each group of near-duplicates the one with the smallest doc_id.
 
-    Of rows that repeat this doc_id one stays. Rows without an id stay only where their whole group has none, and then one of them.
+    Rows without an id come last, so one of them stays only where its whole group has none. Rows that share an id
+    are told apart by their text: each belongs to its own text's group, and of rows equal in both one stays.
     """
-    groups = near_duplicates(docs, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    found = docs.select(F.struct("*").alias("row"), "doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return found.dropDuplicates(["doc_id"]).select("row.*")
+    row_hash = F.xxhash64("doc_id", "text")
+    marked = checkpoint(docs.select("doc_id", row_hash.alias("row_hash"), fingerprint_column(F.col("text"), shingle_words).alias("print")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_hash")).alias("first")
+    prints = checkpoint(marked.groupBy("print").agg(first))
+    groups = connected_components(near_links(prints.select("print"))).withColumnRenamed("node", "print")
+    kept = (prints.join(groups, "print", "left").groupBy(F.coalesce("component", "print").alias("component"))
+            .agg(F.min("first").alias("first")).select("first.row_hash"))
+    found = docs.select(F.struct("*").alias("row"), row_hash.alias("row_hash")).join(kept, "row_hash", "left_semi")
+    return found.dropDuplicates(["row_hash"]).select("row.*")

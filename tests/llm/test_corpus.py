@@ -83,6 +83,13 @@ def test_near_duplicates_of_odd_rows(docs, rows):
     assert kept.columns == docs.columns and kept.where("doc_id = 7").count() == 1
 
 
+def test_one_of_each_group_without_unique_ids(spark):
+    made = [(None, sentence(i, 90)) for i in range(4)] + [(7, sentence(i, 90)) for i in range(10, 13)]
+    made += [(7, sentence(12, 90)), (3, sentence(11, 90)), (None, sentence(11, 90))]
+    kept = simhash.one_of_each_group(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([*made[:5], made[6], made[8]], key=str)
+
+
 def test_mix_meets_targets(docs, rows):
     found = mixing.mix_sources(docs, mixing.cycled_weights(docs)).collect()
     assert len(found) == len(rows) and all(r.taken <= 2 * r["size"] for r in found)
