@@ -59,7 +59,6 @@ def sparse_suffixes(text: str, least_words: int = LEAST_WORDS) -> tuple[np.ndarr
 
     A key is a hash of the suffix's first KEY_WORDS words. The surroundings have a byte for each of the words
     after them and then, backwards, before the suffix: as many as a passage of least_words can need. 0 stands for no word.
-    Of suffixes with the same key the text's first is retained.
     """
     words = word_hashes(text)
     reach = least_words - KEY_WORDS
@@ -71,33 +70,38 @@ def sparse_suffixes(text: str, least_words: int = LEAST_WORDS) -> tuple[np.ndarr
     grams, keys = stretch(GRAM)[:len(words) - KEY_WORDS + 1], stretch(KEY_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(grams, reach + 1)
     chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    chosen = chosen[np.sort(np.unique(keys[chosen], return_index=True)[1])]
     short = np.concatenate([np.zeros(reach, np.uint8), (words % np.uint64(255)).astype(np.uint8) + np.uint8(1), np.zeros(reach, np.uint8)])
     after = short[(chosen + reach + KEY_WORDS)[:, None] + np.arange(reach)]
     before = short[(chosen + reach - 1)[:, None] - np.arange(reach)]
     return chosen, keys[chosen].view(np.int64), np.hstack([after, before])
 
 
-def _shared(block: np.ndarray, same_key: np.ndarray) -> np.ndarray:
-    """How many leading words each row has in common with the better of its two neighbours."""
-    equal = (block[1:] == block[:-1]) & (block[1:] != 0) & same_key[:, None]
-    common = np.where(equal.all(axis=1), block.shape[1], equal.argmin(axis=1))
-    return np.maximum(np.append(common, 0), np.insert(common, 0, 0))
+def _shared(block: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many leading words each row has in common with the nearest rows of other documents, and whether its key has any."""
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])))
+    ends = np.append(first[1:], len(keys))
+    longest, found = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    for nearest in (first - 1, ends):
+        other = np.repeat(nearest, ends - first)
+        rows = np.flatnonzero((other >= 0) & (other < len(keys)))
+        rows = rows[keys[other[rows]] == keys[rows]]
+        equal = (block[rows] == block[other[rows]]) & (block[rows] != 0)
+        longest[rows] = np.maximum(longest[rows], np.where(equal.all(axis=1), block.shape[1], equal.argmin(axis=1)))
+        found[rows] = True
+    return longest, found
 
 
-def compare_neighbours(keys: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words by which each suffix's match goes on to the left and to the right, and whether another has its key.
+def compare_neighbours(keys: np.ndarray, docs: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words by which each suffix's match goes on to the left and to the right, and whether another document has its key.
 
-    Rows come sorted by key and by the words that follow. The longest match to the right is with a
-    neighbour in this order; to the left, with a neighbour in the order of the words before.
+    Rows come sorted by key and by the words that follow. The longest match to the right is with the nearest row of
+    another document in this order; to the left, with the nearest such row in the order of the words before.
     """
     reach = around.shape[1] // 2
-    same = keys[1:] == keys[:-1]
-    matched = np.append(same, False) | np.insert(same, 0, False)
-    right = _shared(around[:, :reach], same)
+    right, matched = _shared(around[:, :reach], keys, docs)
     order = np.lexsort((np.ascontiguousarray(around[:, reach:]).view(f"S{reach}").ravel(), keys))
     left = np.empty_like(right)
-    left[order] = _shared(around[order, reach:], keys[order][1:] == keys[order][:-1])
+    left[order] = _shared(around[order, reach:], keys[order], docs[order])[0]
     return left, right, matched
 
 
@@ -106,7 +110,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
 
     Columns: doc_id; start_word, counted from 0; n_words. Overlapping matches of a document are joined into one
     stretch. Only ASCII white space separates words, and words must be equal in case and punctuation. Text that
-    repeats within a document is reported at its first place, if it is in another document too.
+    repeats within a document is reported at each place, if it is in another document too.
 
     Null, empty and short texts have no passages; neither do rows without an id. Rows that repeat a doc_id
     count as one document. Documents without such a stretch have no row, nor has an empty table. Other columns are ignored.
@@ -141,7 +145,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
             key = table["key"].to_numpy() * 31 + table["portion"].to_numpy()
             position = table["position"].to_numpy().astype(np.int64)
             around = np.frombuffer(b"".join(table["around"].to_pylist()), dtype=np.uint8).reshape(-1, 2 * reach)
-            left, right, matched = compare_neighbours(key, around)
+            left, right, matched = compare_neighbours(key, table["doc_id"].to_numpy(), around)
             long = matched & (left + right + KEY_WORDS >= least_words)
             return pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks().filter(pa.array(long)), pa.array((position - left)[long]),
                                                pa.array((position + KEY_WORDS + right)[long])], ["doc_id", "start", "end"])

@@ -191,6 +191,18 @@ def test_repeated_passages(spark):
     assert found.keys() == {0, 1, 2} and all(found[i][0] == 30 + i and found[i][1] == 55 for i in found)
 
 
+def test_passages_after_a_quote_of_their_own(spark):
+    made = []
+    for i in range(0, 40, 2):
+        words = sentence(900 + i, 55)
+        quote = " ".join(words.split()[:45])
+        made += [(i, f"{sentence(i, 30)} {quote} {sentence(i + 300, 30)} {words} {sentence(i + 600, 30)}"),
+                 (i + 1, f"{sentence(i + 1, 30)} {words} {sentence(i + 301, 30)}")]
+    found = passages.repeated_passages(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(40))
+    assert all(r.start_word <= (30 if r.doc_id % 2 else 105) and r.start_word + r.n_words >= (85 if r.doc_id % 2 else 160) for r in found)
+
+
 def test_nearest_neighbours(spark):
     vectors = np.random.default_rng(3).standard_normal((400, 16)).astype(np.float32)
     vectors[50:70] = vectors[50]
