@@ -1,14 +1,18 @@
-"""Jobs over a folder of tables: documents, labels and embeddings."""
+"""Jobs over a folder of tables: documents, labels, pages, embeddings and benchmark items."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskdesk.llm import exact_dedup, language, mixing, neighbours, packing, passages, simhash, templates, token_files, toxicity
+from riskdesk.llm import (exact_dedup, language, mixing, neighbours, packing, passages, ranking, simhash, templates, token_files, toxicity,
+                          url_filter, vector_codes)
 from riskdesk.llm.tokens import default_tokenizer
 from riskdesk.session import new_work_dir
 from riskdesk.sources.tables import read_table
 
+URL_RULES = (url_filter.Rule("allow", "com"), url_filter.Rule("block", "example.com", "/en/"), url_filter.Rule("allow", "www.example.com", "/en/"),
+             url_filter.Rule("block", "net", "/es/"), url_filter.Rule("block", "net", "/fr/"))
+
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from votes and the labels outside the held-out fold."""
@@ -61,3 +65,20 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that stand in several documents."""
     return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules and by its host's labelled pages."""
+    pages = read_table(spark, base_dir, "pages")
+    labelled = url_filter.page_labels(pages, read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+    return url_filter.judge_urls(pages, URL_RULES, labelled)
+
+
+def coded_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, and what it loses."""
+    return vector_codes.encode_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def documents_of_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item, as evidence of contamination."""
+    return ranking.search_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
