@@ -160,9 +160,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
             return pa.RecordBatch.from_arrays(columns, names)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.concatenate([encode.encode(text.as_py()), end])
-                waiting.append((doc_id.as_py(), ids, 0, len(ids)))
+            for doc_id, found in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1))):
+                ids = np.concatenate([found, end])
+                waiting.append((doc_id, ids, 0, len(ids)))
                 held += len(ids)
                 if held >= BLOCK_TOKENS:
                     yield flush(False)

@@ -137,8 +137,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, leng
         id_type = pa.uint16() if max(encode.vocabulary_size, end_id + 1) <= 65_536 else pa.uint32()
         for batch in batches:
             writer = writer or PartWriter(path, length, id_type)
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                writer.add(doc_id.as_py(), np.concatenate([encode.encode(text.as_py()), end]))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1))):
+                writer.add(doc_id, np.concatenate([ids, end]))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "path": [path], "n_tokens": [writer.total]})
