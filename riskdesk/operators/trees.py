@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,6 +106,15 @@ def load_trees(nodes: DataFrame, models: list[str] | None = None) -> dict[str, l
     return found
 
 
+def _share(spark: SparkSession, models: dict[str, list[Tree]]) -> Broadcast:
+    """Broadcast models as plain arrays, which executors can read without this package."""
+    return spark.sparkContext.broadcast({name: [astuple(tree) for tree in trees] for name, trees in models.items()})
+
+
+def _shared_models(shared: Broadcast) -> dict[str, list[Tree]]:
+    return {name: [Tree(*arrays) for arrays in trees] for name, trees in shared.value.items()}
+
+
 # ---------------------------------------------------------------------------
 # Scoring
 # ---------------------------------------------------------------------------
@@ -131,14 +141,15 @@ def score_all(features: DataFrame, nodes: DataFrame, models: list[str] | None =
     keep = keep or [S.KEY]
     ship_package()
     rows = _feature_rows(features, keep, feature_names or S.FEATURE_NAMES)
-    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, models))
+    shared = _share(features.sparkSession, load_trees(nodes, models))
     kept = len(keep)
     out = T.StructType(rows.schema.fields[:kept]).add("model_name", "string").add("margin", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = _shared_models(shared)
         for batch in batches:
             x = _matrix(batch, kept)
-            for name, trees in shared.value.items():
+            for name, trees in loaded.items():
                 margin = sum((t.values(x) for t in trees), np.zeros(len(x)))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:kept], pa.array([name] * len(x), pa.string()), pa.array(margin)], names=out.names)
@@ -170,8 +181,8 @@ def feature_importance(nodes: DataFrame, feature_names: list[str] | None = None,
         "importance", "rank")
 
 
-def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL,
-                 models: list[str] | None = None) -> DataFrame:
+def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL, models: list[str] | None = None,
+                 feature_names: list[str] | None = None) -> DataFrame:
     """Mean log-loss of each model after its first t trees, for every t from 1 to its number of trees.
 
     Every batch of rows gives one partial sum per model and t, so what is
@@ -179,13 +190,14 @@ def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL,
     """
     ship_package()
     rows = _feature_rows(features.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double")),
-                         [label], S.FEATURE_NAMES)
-    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, models))
+                         [label], feature_names or S.FEATURE_NAMES)
+    shared = _share(features.sparkSession, load_trees(nodes, models))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = _shared_models(shared)
         for batch in batches:
             x, sign = _matrix(batch, 1), 1 - 2 * batch.column(0).to_numpy()
-            for name, trees in shared.value.items():
+            for name, trees in loaded.items():
                 margin, losses = np.zeros(len(x)), []
                 for tree in trees:
                     margin += tree.values(x)
@@ -203,84 +215,116 @@ def holdout_loss(features: DataFrame, nodes: DataFrame, label: str = S.LABEL,
 # Path-dependent Shapley contributions
 # ---------------------------------------------------------------------------
 
-# A leaf path is (value, features, zero_fractions, conditions) where features are the distinct
-# path features, zero_fractions the product of cover ratios per feature, and
-# conditions per feature a list of (threshold, went_left, missing_left).
-LeafPath = tuple
+#: Size in numbers up to which contributions are tabled for the leaves of one width; beyond it each row's are worked out.
+MOST_TABLED = 8_000_000
+#: Leaf tables and row comparisons held at once, in numbers.
+WORK_SIZE = 4_000_000
 
 
-def leaf_paths(tree: Tree) -> Iterator[LeafPath]:
-    """Every leaf with, per distinct path feature, its cover fraction and branch conditions.
+@dataclass
+class Leaves:
+    """Leaves with equally many distinct features on their paths, one line each.
 
-    Paths are made one by one, so a large tree needs no more memory than its arrays.
+    A row follows the path on a feature when its value lies above low and at most at high, or, if it is
+    missing, when missing says so. fraction is the share of training rows that follow it.
     """
-    ahead: list[tuple[int, dict[int, float], dict[int, tuple]]] = [(0, {}, {})]
-    while ahead:
-        node, zero, conditions = ahead.pop()
-        left, right, feature = int(tree.left[node]), int(tree.right[node]), int(tree.feature[node])
-        if left == node:
-            features = sorted(zero)
-            yield float(tree.value[node]), features, [zero[f] for f in features], [conditions[f] for f in features]
-        elif left == right:
-            ahead.append((left, zero, conditions))
-        else:
+    value: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    missing: np.ndarray
+    fraction: np.ndarray
+
+
+def leaves_by_width(trees: Iterable[Tree]) -> dict[int, Leaves]:
+    """All leaves, grouped by the number of distinct features on their path."""
+    found: dict[int, list[tuple]] = {}
+    for tree in trees:
+        ahead: list[tuple[int, dict[int, tuple]]] = [(0, {})]
+        while ahead:
+            node, path = ahead.pop()
+            left, right, feature = int(tree.left[node]), int(tree.right[node]), int(tree.feature[node])
+            if left == node:
+                found.setdefault(len(path), []).append((float(tree.value[node]), list(path), *zip(*path.values())))
+                continue
+            if left == right:
+                ahead.append((left, path))
+                continue
+            low, high, missing, fraction = path.get(feature, (-math.inf, math.inf, True, 1.0))
+            threshold, missing_left = float(tree.threshold[node]), bool(tree.missing_left[node])
             for child, went_left in ((right, False), (left, True)):
-                ratio = tree.cover[child] / tree.cover[node] if tree.cover[node] else 0.0
-                step = (tree.threshold[node], went_left, bool(tree.missing_left[node]))
-                ahead.append((child, zero | {feature: zero.get(feature, 1.0) * ratio},
-                              conditions | {feature: (*conditions.get(feature, ()), step)}))
+                share = fraction * (tree.cover[child] / tree.cover[node] if tree.cover[node] else 0.0)
+                if math.isnan(threshold):
+                    # Every row takes the missing-value branch.
+                    interval = (low, high) if missing_left == went_left else (math.inf, -math.inf)
+                else:
+                    interval = (low, min(high, threshold)) if went_left else (max(low, threshold), high)
+                ahead.append((child, path | {feature: (*interval, missing and missing_left == went_left, share)}))
+    kinds = (np.float64, np.int64, np.float64, np.float64, bool, np.float64)
+    return {width: Leaves(*(np.array(column, kind) for column, kind in zip(zip(*leaves), kinds))) if width else Leaves(
+        np.array([leaf[0] for leaf in leaves]), *[np.empty((len(leaves), 0), kind) for kind in kinds[1:]]) for width, leaves in found.items()}
 
 
 def _shapley_weights(u: int) -> np.ndarray:
     return np.array([math.factorial(k) * math.factorial(u - 1 - k) / math.factorial(u) for k in range(u)])
 
 
-def shap_batch(x: np.ndarray, paths: Iterable[LeafPath]) -> tuple[np.ndarray, np.ndarray]:
-    """Base values and contributions for a batch of feature rows (NaN marks a missing value).
+def path_contributions(followed: np.ndarray, fraction: np.ndarray) -> np.ndarray:
+    """Shapley values of a leaf worth 1, for each feature (last axis) of its path.
 
-    Each leaf's share of v(S) is value x prod_j (o_j if j in S else z_j), a
-    product game over the path's features with o_j the row's indicator of
-    following the path on feature j and z_j the cover fraction. The Shapley
-    value of feature i in such a game is value (o_i - z_i) sum_k w_k e_k,
-    where e_k is the t^k coefficient of prod_{j != i} (z_j + o_j t).
+    The leaf's share of v(S) is prod_j (o_j if j in S else z_j), a product game over the path's features with o_j
+    whether the row follows the path on feature j and z_j the cover fraction. The Shapley value of feature i is then
+    (o_i - z_i) sum_k w_k e_k, where e_k is the t^k coefficient of prod_{j != i} (z_j + o_j t).
     """
-    n, width = x.shape
-    phi = np.zeros((n, width))
-    base = np.zeros(n)
-    missing = np.isnan(x)
-    for value, features, zero_fraction, conditions in paths:
-        u = len(features)
-        z = np.asarray(zero_fraction, dtype=float)
-        base += value * float(np.prod(z)) if u else value
-        if u == 0:
-            continue
-        o = np.ones((n, u))
-        for j, (f, conds) in enumerate(zip(features, conditions)):
-            col, miss = x[:, f], missing[:, f]
-            ok = np.ones(n, dtype=bool)
-            for thr, went_left, missing_left in conds:
-                if np.isnan(thr):
-                    ok &= missing_left == went_left
-                    continue
-                with np.errstate(invalid="ignore"):
-                    side = col <= thr if went_left else col > thr
-                ok &= np.where(miss, missing_left == went_left, side)
-            o[:, j] = ok
-        w = _shapley_weights(u)
-        for i in range(u):
-            coef = np.zeros((n, u))
-            coef[:, 0] = 1.0
-            deg = 0
-            for j in range(u):
-                if j == i:
-                    continue
-                shifted = np.zeros_like(coef)
-                shifted[:, 1:deg + 2] = coef[:, 0:deg + 1] * o[:, j:j + 1]
-                coef[:, :deg + 1] *= z[j]
-                coef += shifted
-                deg += 1
-            phi[:, features[i]] += value * (o[:, i] - z[i]) * (coef @ w)
-    return base, phi
+    width, found = followed.shape[-1], []
+    for i in range(width):
+        terms = [np.ones(np.broadcast_shapes(followed.shape, fraction.shape)[:-1])]
+        for j in range(width):
+            if j != i:
+                z, o = fraction[..., j], followed[..., j]
+                terms = [(terms[k] * z if k < len(terms) else 0) + (terms[k - 1] * o if k else 0) for k in range(len(terms) + 1)]
+        found.append((followed[..., i] - fraction[..., i]) * sum(w * t for w, t in zip(_shapley_weights(width), terms)))
+    return np.stack(found, axis=-1)
+
+
+class Explainer:
+    """Path-dependent Shapley values of a model's margin.
+
+    Which of its path's features a row follows decides what a leaf contributes. All such patterns are worked out once
+    for each leaf, so that a row only looks its own up.
+    """
+
+    def __init__(self, trees: Iterable[Tree]):
+        self.groups = leaves_by_width(trees)
+        self.base = sum(float((g.value * g.fraction.prod(axis=1)).sum()) for g in self.groups.values())
+        self.tables = {width: self._table(width, leaves) for width, leaves in self.groups.items()
+                       if 0 < leaves.feature.size * 2.0 ** width <= MOST_TABLED}
+
+    @staticmethod
+    def _table(width: int, leaves: Leaves) -> np.ndarray:
+        patterns = (np.arange(2 ** width)[:, None] >> np.arange(width) & 1).astype(float)
+        return path_contributions(patterns[None], leaves.fraction[:, None]) * leaves.value[:, None, None]
+
+    def __call__(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Base values and contributions for a batch of feature rows; NaN marks a missing value."""
+        found = np.zeros(x.shape)
+        for width, leaves in self.groups.items():
+            if not width:
+                continue
+            # Contributions to one feature stand side by side, so that they add up in one step.
+            order = np.argsort(leaves.feature.ravel(), kind="stable")
+            features, starts = np.unique(leaves.feature.ravel()[order], return_index=True)
+            rows = max(1, WORK_SIZE // (leaves.feature.size * (1 if width in self.tables else width)))
+            for start in range(0, len(x), rows):
+                value = x[start:start + rows][:, leaves.feature]
+                inside = ((value > leaves.low) | (leaves.low == -math.inf)) & (value <= leaves.high)
+                followed = np.where(np.isnan(value), leaves.missing, inside)
+                if width in self.tables:
+                    added = self.tables[width][np.arange(len(leaves.value)), followed @ (1 << np.arange(width))]
+                else:
+                    added = path_contributions(followed.astype(float), leaves.fraction) * leaves.value[:, None]
+                found[start:start + rows, features] += np.add.reduceat(added.reshape(len(value), -1)[:, order], starts, axis=1)
+        return np.full(len(x), self.base), found
 
 
 def shap_values(features: DataFrame, nodes: DataFrame, model: str, feature_names: list[str] | None = None,
@@ -295,17 +339,19 @@ def explained_scores(features: DataFrame, nodes: DataFrame, model: str, feature_
     keep = keep or [S.KEY]
     ship_package()
     rows = _feature_rows(features, keep, feature_names or S.FEATURE_NAMES)
-    shared = features.sparkSession.sparkContext.broadcast(load_trees(nodes, [model])[model])
+    shared = _share(features.sparkSession, load_trees(nodes, [model]))
     kept = len(keep)
     out = (T.StructType(rows.schema.fields[:kept]).add("_margin", "double").add("base_value", "double")
            .add("contributions", T.ArrayType(T.DoubleType())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, explain = _shared_models(shared)[model], None
         for batch in batches:
             x = _matrix(batch, kept)
             n, width = x.shape
-            margin = sum((t.values(x) for t in shared.value), np.zeros(n))
-            base, phi = shap_batch(x, (path for tree in shared.value for path in leaf_paths(tree)))
+            margin = sum((t.values(x) for t in trees), np.zeros(n))
+            explain = explain or Explainer(trees)
+            base, phi = explain(x)
             ends = pa.array(np.arange(0, (n + 1) * width, width, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:kept], pa.array(margin), pa.array(base), pa.ListArray.from_arrays(ends, pa.array(phi.reshape(-1)))],

@@ -80,10 +80,3 @@ def read_run_log(spark: SparkSession, root: str | None = None) -> DataFrame:
     per_run = Window.partitionBy("run_id")
     return (log.withColumn("finished_at", F.max("finished_at").over(per_run))
             .where(F.col("model_name") != "_run"))
-
-
-def load_run_model(run_rows: DataFrame, model_name: str):
-    """The fitted pipeline model that a run's log rows name."""
-    from pyspark.ml import PipelineModel
-
-    return PipelineModel.load(run_rows.where(run_rows.model_name == model_name).first()["model_path"])

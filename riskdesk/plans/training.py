@@ -6,8 +6,10 @@ be rerun alone and downstream stages never depend on row order.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,12 +170,9 @@ def train_model(prepared: PreparedSet, spec: md.ModelSpec, run: Run | None = Non
     scored = md.predict(model, test, feature_cols)
     info = {"params": params, "model_path": None}
     if run is not None:
-        info["model_path"] = run.path("models", spec.name)
-        model.write().save(info["model_path"])
+        info["model_path"] = md.save(model, run.path("models", spec.name))
         if spec.kind == "boost":
-            losses = md.boosting_loss_by_round(model, test, feature_cols)
-            test.sparkSession.createDataFrame(list(enumerate(losses, start=1)), "rounds int, loss double") \
-                .write.mode("errorifexists").parquet(run.path("models", f"{spec.name}_holdout_loss"))
+            run.save(md.boosting_loss_by_round(model, test, feature_cols), "models", f"{spec.name}_holdout_loss")
     return scored, info
 
 
@@ -194,18 +193,29 @@ class RecallBelowGate(RuntimeError):
 def train_tabular(prepared: PreparedSet, run: Run | None = None, gate: float = 0.80,
                   specs: list[md.ModelSpec] | None = None, seed: int = S.SEED,
                   enforce: bool = True) -> DataFrame:
-    """Fit the candidates on one cached train set, evaluate on test, rank by recall and gate."""
+    """Fit the candidates on one cached train set, evaluate on test, rank by recall and gate.
+
+    The candidates are fitted at the same time, so that one's small jobs fill the gaps between another's.
+    """
     spark = prepared.table.sparkSession
     train = md.model_inputs(prepared.split("train"), S.FEATURE_NAMES).cache()
     test = prepared.split("test").cache()
-    rows = []
-    for spec in specs or md.TABULAR_MODELS:
+    train.count(), test.count()
+
+    def candidate(spec: md.ModelSpec) -> tuple[dict, dict]:
         scored, info = train_model(prepared, spec, run, seed=seed, train=train, test=test)
-        metrics = evaluate(scored)
+        return evaluate(scored), info
+
+    specs, rows = specs or md.TABULAR_MODELS, []
+    with ThreadPoolExecutor(len(specs)) as pool:
+        fitted = list(pool.map(inheritable_thread_target(spark)(candidate), specs))
+    for spec, (metrics, info) in zip(specs, fitted):
         rows.append((spec.name, metrics["accuracy"], metrics["f1"], metrics["precision"], metrics["recall"],
                      metrics["roc_auc"]))
         if run is not None:
             run.log_model(spec.name, metrics, info["params"], info["model_path"])
+    train.unpersist()
+    test.unpersist()
     board = spark.createDataFrame(rows, "model_name string, accuracy double, f1 double, precision double, "
                                         "recall double, roc_auc double").orderBy(F.col("recall").desc(),
                                                                                  F.col("roc_auc").desc(),

@@ -17,7 +17,7 @@ from riskdesk.session import checkpoint_root, local_path
 from riskdesk.sources.tables import read_tickets
 
 TREE = ModelSpec("Small_Tree", "decision_tree", "balanced", {"maxDepth": 4, "minInstancesPerNode": 5})
-BOOST = ModelSpec("Small_Boost", "boost", "balanced", {"maxIter": 3, "maxDepth": 3, "stepSize": 0.1})
+BOOST = ModelSpec("Small_Boost", "boost", "balanced", {"rounds": 3, "depth": 3, "rate": 0.1})
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +53,7 @@ def test_gate_fails_after_models_and_metrics_are_saved_and_the_run_serves(prepar
     served = scoring.predict_with_run(read_tickets(spark, sf0001), run.root).cache()
     used = served.first()["model_used"]
     path = log.where(F.col("model_name") == used).first()["model_path"]
-    from pyspark.ml import PipelineModel
-    wanted = training.md.predict(PipelineModel.load(path), prepared.split("test"))
+    wanted = training.md.predict(training.md.load(spark, path), prepared.split("test"))
     wanted = wanted.select(S.KEY, F.round("probability", 4).alias("risk_score"))
     assert served.count() == read_tickets(spark, sf0001).count()
     assert wanted.exceptAll(served.select(S.KEY, "risk_score")).count() == 0
