@@ -13,7 +13,7 @@ import itertools
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -189,10 +189,11 @@ def _search_block(docs: DataFrame, queries: list[tuple[int | None, str]], count:
     segments = checkpoint(index_segments(docs, vocabulary))
     found = statistics(segments, len(vocabulary))
     items = [item for item, _ in queries]
-    shared = docs.sparkSession.sparkContext.broadcast((wanted, found, items))
+    shared = docs.sparkSession.sparkContext.broadcast((wanted, astuple(found), items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, found, items = shared.value
+        wanted, counted, items = shared.value
+        found = Statistics(*counted)
         tops: list[list[tuple[int, int]]] = [[] for _ in wanted]
         for batch in batches:
             for row in range(batch.num_rows):

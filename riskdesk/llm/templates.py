@@ -49,8 +49,9 @@ def _in_recurring_leaves(lines: DataFrame, least_documents: int) -> DataFrame:
 def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """Lines whose template recurs: (line_id, template, documents, first_id).
 
-    line_id is a hash of the line; documents counts the rows with the template and first_id is the
-    smallest doc_id among them. Equal lines are counted before anything else, so a line that a third of all documents share costs as much as any other.
+    line_id is a hash of the line; documents counts the different documents with the template, however many lines each of them
+    fills it with, and first_id is the smallest doc_id among them. Equal lines are counted before anything else, so a line
+    that a third of all documents share costs as much as any other. A word is fixed if least_documents lines have it at its place.
     """
     lines = _in_recurring_leaves(_lines(docs), least_documents)
     different = checkpoint(lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"))
@@ -64,8 +65,14 @@ def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) ->
     template = F.array_join(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.coalesce(F.col("fixed")[i], F.lit(FIELD))), " ")
     shaped = checkpoint(different.join(kept, "line_id").where(F.size("fixed") >= LEAST_FIXED * size)
                         .select("line_id", "documents", "first_id", template.alias("template")))
-    common = (shaped.groupBy("template").agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
-              .where(F.col("documents") >= least_documents))
+    # A template of one line has that line's documents. Where it has several, a document may stand behind more than one of them.
+    summed = shaped.groupBy("template").agg(F.count(F.lit(1)).alias("lines"), F.sum("documents").alias("documents"), F.min("first_id").alias("first_id"))
+    summed = checkpoint(summed.where(F.col("documents") >= least_documents))
+    several = shaped.join(summed.where("lines > 1").select("template"), "template").select("line_id", F.xxhash64("template").alias("shape"))
+    exact = (lines.select("doc_id", F.xxhash64("line").alias("line_id")).join(several, "line_id")
+             .groupBy("shape").agg(F.count_distinct(F.struct("doc_id")).alias("exact")))
+    common = (summed.withColumn("shape", F.xxhash64("template")).join(exact, "shape", "left")
+              .select("template", F.coalesce("exact", "documents").alias("documents"), "first_id").where(F.col("documents") >= least_documents))
     return shaped.select("line_id", "template").join(common, "template")
 
 
@@ -89,8 +96,8 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     doc_id keeps it, so text that only exists in copies is not lost. A line that repeats within a document counts once.
     Lines of any length are dropped, down to a single word; blank lines stay.
 
-    Null texts stay null and a document may end up empty. Rows that repeat a doc_id count as documents of their own
-    and lose the same lines. Rows without an id are never the first. An empty table gives no rows.
+    Null texts stay null and a document may end up empty. Rows that repeat a doc_id lose the same
+    lines. Rows without an id are never the first. An empty table gives no rows.
     """
     python_ready()
     recurring = checkpoint(recurring_lines(docs, least_documents).select("line_id", "first_id"))

@@ -176,6 +176,16 @@ def test_recurring_templates_go_except_for_the_first(spark):
     assert all(found[i].text == f"{sentence(i, 12)}\n{sentence(i + 500, 9)}" for i in range(1, 30))
 
 
+def test_templates_are_counted_by_document(spark):
+    numbered = lambda d, n: "\n".join(f"Question number {i} asks about paper" for i in range(d, d + n))
+    few = [(i, numbered(8 * i, 8)) for i in range(2)]
+    assert sorted(map(tuple, templates.drop_recurring_lines(spark.createDataFrame(few, "doc_id long, text string")).collect())) == few
+    many = [(i, numbered(3 * i, 3)) for i in range(templates.LEAST_DOCUMENTS)]
+    found = dict(map(tuple, templates.drop_recurring_lines(spark.createDataFrame(many, "doc_id long, text string")).collect()))
+    assert found == {i: text if i == 0 else "" for i, text in many}
+    assert {r.documents for r in templates.recurring_lines(spark.createDataFrame(many, "doc_id long, text string")).collect()} == {len(many)}
+
+
 def test_short_recurring_lines_go_too(spark):
     made = [(i, f"{sentence(i, 12)}\n\nAll rights reserved.\nMenu\nPage {i}\n\n{sentence(i + 500, 2)}") for i in range(30)]
     found = {r.doc_id: r.text for r in templates.drop_recurring_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()}
