@@ -2,8 +2,8 @@
 
 Only the suffixes that start at minimisers are kept: words whose following five-word
 hash is the smallest in a window. Two copies of a passage choose the same words. The
-suffixes are sorted, each is compared with its neighbours, and the match is extended
-to the left and right.
+suffixes are sorted by their first words, and neighbours are compared in the stretches around these words: from wholly to the
+right to as far to the left as a passage can reach. A stretch counts when one other document has all of it.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from riskdesk.llm.common import checkpoint, python_ready
 
 LEAST_WORDS = 50
 GRAM = 5
-#: Words by which suffixes are sorted first. A repeated passage has a suffix with that many words left.
+#: Words by which suffixes are sorted. A repeated passage has a suffix with that many words left.
 KEY_WORDS = 20
-#: Suffixes of one key that are compared at once, at most.
+#: Suffixes that are compared at once, about. Those of a key that has more are compared in several blocks, whose findings are joined.
 LARGEST_BLOCK = 100_000
 #: One document in so many is looked at to find very common keys, and how often such a key is seen there at least.
-COMMON_SHARE, COMMON_SEEN, COMMON_KEYS = 64, 32, 4096
-#: Suffixes of a very common key that go to one task together.
-COMMON_PORTION = 2000
+COMMON_SHARE, COMMON_SEEN = 64, 32
+#: Very common keys that are spread over tasks, at most, and the suffixes of such a key that go to one task together.
+COMMON_KEYS, COMMON_PORTION = 4096, 2000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -55,54 +55,52 @@ def word_hashes(text: str) -> np.ndarray:
 
 
 def sparse_suffixes(text: str, least_words: int = LEAST_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, keys and surroundings of the text's retained suffixes.
+    """Positions, keys and stretches of the text's retained suffixes.
 
-    A key is a hash of the suffix's first KEY_WORDS words. The surroundings have a byte for each of the words
-    after them and then, backwards, before the suffix: as many as a passage of least_words can need. 0 stands for no word.
+    A key is a hash of the suffix's first KEY_WORDS words. The stretches are hashes of least_words words each: the first one starts at the
+    suffix, the next one a word before it, and so on while it still holds the key. 0 stands for a stretch that leaves the text.
     """
     words = word_hashes(text)
     reach = least_words - KEY_WORDS
     if len(words) < least_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2 * reach), np.uint8)
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, reach + 1), np.int32)
     sums = np.concatenate([[np.uint64(0)], np.cumsum(words * _powers(_FACTOR, len(words)), dtype=np.uint64)])
     back = _powers(_INVERSE, len(words))
     stretch = lambda size: _mixed((sums[size:] - sums[:-size]) * back[:len(words) - size + 1])
     grams, keys = stretch(GRAM)[:len(words) - KEY_WORDS + 1], stretch(KEY_WORDS)
     windows = np.lib.stride_tricks.sliding_window_view(grams, reach + 1)
     chosen = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    short = np.concatenate([np.zeros(reach, np.uint8), (words % np.uint64(255)).astype(np.uint8) + np.uint8(1), np.zeros(reach, np.uint8)])
-    after = short[(chosen + reach + KEY_WORDS)[:, None] + np.arange(reach)]
-    before = short[(chosen + reach - 1)[:, None] - np.arange(reach)]
-    return chosen, keys[chosen].view(np.int64), np.hstack([after, before])
-
-
-def _shared(block: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many leading words each row has in common with the nearest rows of other documents, and whether its key has any."""
-    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])))
-    ends = np.append(first[1:], len(keys))
-    longest, found = np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    for nearest in (first - 1, ends):
-        other = np.repeat(nearest, ends - first)
-        rows = np.flatnonzero((other >= 0) & (other < len(keys)))
-        rows = rows[keys[other[rows]] == keys[rows]]
-        equal = (block[rows] == block[other[rows]]) & (block[rows] != 0)
-        longest[rows] = np.maximum(longest[rows], np.where(equal.all(axis=1), block.shape[1], equal.argmin(axis=1)))
-        found[rows] = True
-    return longest, found
-
-
-def compare_neighbours(keys: np.ndarray, docs: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words by which each suffix's match goes on to the left and to the right, and whether another document has its key.
-
-    Rows come sorted by key and by the words that follow. The longest match to the right is with the nearest row of
-    another document in this order; to the left, with the nearest such row in the order of the words before.
+    whole = np.zeros(len(words) + reach, np.int32)
+    whole[reach:reach + len(words) - least_words + 1] = np.maximum((stretch(least_words) >> np.uint64(33)).astype(np.int32), 1)
+    return chosen, keys[chosen].view(np.int64), whole[(chosen + reach)[:, None] - np.arange(reach + 1)]
+
+
+def compare_stretches(keys: np.ndarray, docs: np.ndarray, stretches: np.ndarray, partial: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+    """For each suffix, the least and most words by which a stretch that another document has too starts before it; -1 if there is none.
+
+    partial marks suffixes whose key has others elsewhere. For these the third result lists what the other blocks need to know and what
+    they may add: row, words before the suffix, hash of the stretch, and whether two documents have it here.
     """
-    reach = around.shape[1] // 2
-    right, matched = _shared(around[:, :reach], keys, docs)
-    order = np.lexsort((np.ascontiguousarray(around[:, reach:]).view(f"S{reach}").ravel(), keys))
-    left = np.empty_like(right)
-    left[order] = _shared(around[order, reach:], keys[order], docs[order])[0]
-    return left, right, matched
+    least, most, told = np.full(len(keys), -1), np.full(len(keys), -1), []
+    for before in range(stretches.shape[1]):
+        rows = np.flatnonzero(stretches[:, before])
+        code = _mixed((keys[rows].view(np.uint64) + np.uint64(before)) * _FACTOR + stretches[rows, before].astype(np.uint64))
+        order = np.argsort(code)
+        rows, code = rows[order], code[order]
+        first = np.flatnonzero(np.append(True, code[1:] != code[:-1])) if len(code) else np.empty(0, np.int64)
+        if not len(first):
+            continue
+        shared = np.minimum.reduceat(docs[rows], first) < np.maximum.reduceat(docs[rows], first)
+        common = np.repeat(shared, np.diff(np.append(first, len(rows))))
+        found = rows[common]
+        least[found] = np.where(least[found] < 0, before, least[found])
+        most[found] = before
+        # One row speaks for a stretch that is settled here; the others still have to ask.
+        speaks = ~common
+        speaks[first] = True
+        speaks &= partial[rows]
+        told.append((rows[speaks], np.full(speaks.sum(), before), code[speaks].view(np.int64), common[speaks]))
+    return least, most, told
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -116,7 +114,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     count as one document. Documents without such a stretch have no row, nor has an empty table. Other columns are ignored.
     """
     python_ready()
-    reach = least_words - KEY_WORDS
+    reach = least_words - KEY_WORDS + 1
     usable = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,45 +123,57 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                 part = batch.slice(start, 500)
                 found = [sparse_suffixes(t.as_py(), least_words) for t in part.column(1)]
                 ids = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
-                position, key, around = (np.concatenate(x) for x in zip(*found))
+                position, key, stretches = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids), pa.array(position.astype(np.int32)), pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(2 * reach), len(key), [None, pa.py_buffer(np.ascontiguousarray(around))]).cast(pa.binary())], ["key", "doc_id", "position", "around"])
+                    pa.binary(4 * reach), len(key), [None, pa.py_buffer(np.ascontiguousarray(stretches))]).cast(pa.binary())], ["key", "doc_id", "position", "stretches"])
 
-    schema = "key long, doc_id long, position int, around binary"
-    # Very common passages are split into portions that still hold many copies each.
+    schema = "key long, doc_id long, position int, stretches binary"
+    # Suffixes of very common keys are dealt out to several tasks.
     seen = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SHARE)) == 0).mapInArrow(suffixes, schema)
             .groupBy("key").count().where(F.col("count") >= COMMON_SEEN).orderBy(F.desc("count")).limit(COMMON_KEYS))
     portions = checkpoint(seen.select("key", F.ceil(F.col("count") * COMMON_SHARE / COMMON_PORTION).alias("portions")))
     dealt = (usable.mapInArrow(suffixes, schema).join(F.broadcast(portions), "key", "left")
              .withColumn("portion", F.pmod(F.xxhash64("doc_id"), F.coalesce("portions", F.lit(1)))))
-    ordered = dealt.repartition("key", "portion").sortWithinPartitions("key", "portion", "around").select("key", "portion", "doc_id", "position", "around")
+    ordered = (dealt.select("key", "portion", (F.coalesce("portions", F.lit(1)) > 1).alias("dealt"), "doc_id", "position", "stretches")
+               .repartition("key", "portion").sortWithinPartitions("key", "portion"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-
-        def block(table: pa.Table) -> pa.RecordBatch:
-            key = table["key"].to_numpy() * 31 + table["portion"].to_numpy()
-            position = table["position"].to_numpy().astype(np.int64)
-            around = np.frombuffer(b"".join(table["around"].to_pylist()), dtype=np.uint8).reshape(-1, 2 * reach)
-            left, right, matched = compare_neighbours(key, table["doc_id"].to_numpy(), around)
-            long = matched & (left + right + KEY_WORDS >= least_words)
-            return pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks().filter(pa.array(long)), pa.array((position - left)[long]),
-                                               pa.array((position + KEY_WORDS + right)[long])], ["doc_id", "start", "end"])
+        names, cut = ["doc_id", "start", "end", "stretch", "settled"], set()
+
+        def block(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            key, doc, position = (table[c].to_numpy().astype(np.int64) for c in ("key", "doc_id", "position"))
+            stretches = np.frombuffer(b"".join(table["stretches"].to_pylist()), dtype=np.int32).reshape(-1, reach)
+            partial = table["dealt"].to_numpy() | np.isin(key, list(cut))
+            least, most, told = compare_stretches(key, doc, stretches, partial)
+            found = np.flatnonzero(most >= 0)
+            nothing = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array((position - most)[found]), pa.array((position - least)[found] + least_words),
+                                              nothing, nothing.cast(pa.bool_())], names)
+            for row, before, stretch, settled in told:
+                start = position[row] - before
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[row], start, start + least_words, stretch, settled)], names)
 
         for batch in batches:
             held.append(batch)
+            if sum(map(len, held)) < LARGEST_BLOCK:
+                continue
             table = pa.Table.from_batches(held)
-            key, portion = table["key"].to_numpy(), table["portion"].to_numpy()
-            open_from = len(key) - int(np.argmin(np.append(((key == key[-1]) & (portion == portion[-1]))[::-1], False)))
-            if open_from == 0 and len(key) >= LARGEST_BLOCK:
-                open_from = len(key) - 1
-            if open_from:
-                yield block(table.slice(0, open_from))
-                held = table.slice(open_from).to_batches()
+            key = table["key"].to_numpy()
+            whole = int(np.searchsorted(key, key[-1]))
+            if not whole:
+                # All rows have one key, and more may follow.
+                cut, whole = {int(key[-1])}, len(key)
+            yield from block(table.slice(0, whole))
+            held = table.slice(whole).to_batches()
         if held:
-            yield block(pa.Table.from_batches(held))
+            yield from block(pa.Table.from_batches(held))
 
-    matches = ordered.mapInArrow(compare, "doc_id long, start long, end long")
+    compared = checkpoint(ordered.mapInArrow(compare, "doc_id long, start long, end long, stretch long, settled boolean"))
+    asked = compared.where("stretch is not null")
+    known = asked.groupBy("stretch").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.bool_or("settled").alias("c")).where("a < b or c")
+    matches = (compared.where("stretch is null").select("doc_id", "start", "end")
+               .unionByName(asked.where("not settled").join(known.select("stretch"), "stretch").select("doc_id", "start", "end")))
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (matches.withColumn("opens", F.when(F.col("start") <= before, 0).otherwise(1))

@@ -201,6 +201,45 @@ def test_repeated_passages(spark):
     assert found.keys() == {0, 1, 2} and all(found[i][0] == 30 + i and found[i][1] == 55 for i in found)
 
 
+def passages_by_brute_force(docs, least):
+    seen = {}
+    for i, text in docs:
+        words = (text or "").split()
+        for at in range(len(words) - least + 1):
+            seen.setdefault(tuple(words[at:at + least]), set()).add(i)
+    found = []
+    for i, text in docs:
+        words, stretch = (text or "").split(), None
+        for at in range(len(words) - least + 1):
+            if len(seen[tuple(words[at:at + least])]) > 1:
+                if stretch and at <= stretch[1]:
+                    stretch[1] = at + least
+                else:
+                    stretch = [at, at + least]
+                    found.append((i, stretch))
+    return sorted((i, a, b - a) for i, (a, b) in found)
+
+
+@pytest.mark.parametrize("block, seen", [(100_000, 32), (40, 32), (100_000, 1)], ids=["whole", "cut", "dealt"])
+def test_passages_equal_brute_force(spark, monkeypatch, block, seen):
+    # Neighbours left and right that belong to different documents must not add up, and a common lead-in must not hide a passage.
+    chosen, made = random.Random(12), []
+    for i in range(60):
+        left, core, right = sentence(5000 + i, 25), sentence(6000 + i, 22), sentence(7000 + i, 25)
+        made += [f"{left} {core} {right}", f"{left} {core} {sentence(8000 + i, 25)}", f"{sentence(9000 + i, 25)} {core} {right}"]
+    lead = sentence(1, 45)
+    made += [f"{sentence(100 + i, 3)} {lead} {sentence(300 + i // 2, 10)} {sentence(500 + i, 20)}" for i in range(200)]
+    long = sentence(2, 300).split()
+    made += [" ".join(long[a:a + chosen.randint(45, 120)]) + " " + sentence(700 + a, 20) for a in chosen.sample(range(180), 30)]
+    docs = list(enumerate(made))
+    monkeypatch.setattr(passages, "LARGEST_BLOCK", block)
+    monkeypatch.setattr(passages, "COMMON_SEEN", seen)
+    monkeypatch.setattr(passages, "COMMON_SHARE", 64 if seen > 1 else 1)
+    monkeypatch.setattr(passages, "COMMON_PORTION", 2000 if seen > 1 else 3)
+    found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start_word, r.n_words) for r in found) == passages_by_brute_force(docs, 50)
+
+
 def test_passages_after_a_quote_of_their_own(spark):
     made = []
     for i in range(0, 40, 2):
