@@ -24,8 +24,8 @@ KEY_WORDS = 20
 LARGEST_BLOCK = 100_000
 #: One document in so many is looked at to find very common keys, and how often such a key is seen there at least.
 COMMON_SHARE, COMMON_SEEN = 64, 32
-#: Very common keys that are spread over tasks, at most, and the suffixes of such a key that go to one task together.
-COMMON_KEYS, COMMON_PORTION = 4096, 2000
+#: Very common keys that are spread over tasks, at most.
+COMMON_KEYS = 4096
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -131,7 +131,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     # Suffixes of very common keys are dealt out to several tasks.
     seen = (usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_SHARE)) == 0).mapInArrow(suffixes, schema)
             .groupBy("key").count().where(F.col("count") >= COMMON_SEEN).orderBy(F.desc("count")).limit(COMMON_KEYS))
-    portions = checkpoint(seen.select("key", F.ceil(F.col("count") * COMMON_SHARE / COMMON_PORTION).alias("portions")))
+    portions = checkpoint(seen.select("key", F.ceil(F.col("count") * COMMON_SHARE / LARGEST_BLOCK).alias("portions")))
     dealt = (usable.mapInArrow(suffixes, schema).join(F.broadcast(portions), "key", "left")
              .withColumn("portion", F.pmod(F.xxhash64("doc_id"), F.coalesce("portions", F.lit(1)))))
     ordered = (dealt.select("key", "portion", (F.coalesce("portions", F.lit(1)) > 1).alias("dealt"), "doc_id", "position", "stretches")

@@ -32,28 +32,36 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("leaf", F.xxhash64("size", leading)))
 
 
-def _in_recurring_leaves(lines: DataFrame, least_documents: int) -> DataFrame:
-    """The lines whose leaf may have enough documents.
+def _bit() -> Column:
+    """The mark's place of a line's leaf."""
+    return F.col("leaf").bitwiseAND(F.lit((1 << LEAF_BITS) - 1))
+
+
+def _leaf_marks(docs: DataFrame, least_documents: int) -> DataFrame:
+    """Marks of the leaves that may have enough documents, as words of 64 bits.
 
     Leaves are counted by the low bits of their hash, so that the table of marks has a fixed size.
     A mark shared by several leaves only lets more lines through to the exact counts that follow.
     """
-    bit = F.col("leaf").bitwiseAND(F.lit((1 << LEAF_BITS) - 1))
-    marks = (lines.groupBy(bit.alias("bit")).count().where(F.col("count") >= least_documents)
-             .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("marks")))
-    marked = lines.withColumn("word", F.shiftright(bit, 6)).join(F.broadcast(checkpoint(marks)), "word")
+    return checkpoint(_lines(docs).groupBy(_bit().alias("bit")).count().where(F.col("count") >= least_documents)
+                      .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("marks")))
+
+
+def _marked_lines(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The lines whose leaf is marked."""
+    marked = _lines(docs).withColumn("word", F.shiftright(_bit(), 6)).join(F.broadcast(marks), "word")
     at = F.expr("shiftleft(1L, cast(leaf & 63 as int))")
     return marked.where(F.col("marks").bitwiseAND(at) != 0).drop("word", "marks")
 
 
-def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, marks: DataFrame | None = None) -> DataFrame:
     """Lines whose template recurs: (line_id, template, documents, first_id).
 
     line_id is a hash of the line; documents counts the different documents with the template, however many lines each of them
     fills it with, and first_id is the smallest doc_id among them. Equal lines are counted before anything else, so a line
     that a third of all documents share costs as much as any other. A word is fixed if least_documents lines have it at its place.
     """
-    lines = _in_recurring_leaves(_lines(docs), least_documents)
+    lines = _marked_lines(docs, marks or _leaf_marks(docs, least_documents))
     different = checkpoint(lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"))
                            .withColumn("line_id", F.xxhash64("line")))
     words = different.select("line_id", "leaf", "documents", F.posexplode(F.split("line", " ")).alias("place", "word"))
@@ -100,8 +108,9 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS
     lines. Rows without an id are never the first. An empty table gives no rows.
     """
     python_ready()
-    recurring = checkpoint(recurring_lines(docs, least_documents).select("line_id", "first_id"))
-    dropped = (_in_recurring_leaves(_lines(docs), least_documents).withColumn("line_id", F.xxhash64("line"))
+    marks = _leaf_marks(docs, least_documents)
+    recurring = checkpoint(recurring_lines(docs, least_documents, marks).select("line_id", "first_id"))
+    dropped = (_marked_lines(docs, marks).withColumn("line_id", F.xxhash64("line"))
                .join(recurring, "line_id").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines")))
     found = (docs.select(F.struct("*").alias("row"), "doc_id").join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left")

@@ -220,7 +220,7 @@ def passages_by_brute_force(docs, least):
     return sorted((i, a, b - a) for i, (a, b) in found)
 
 
-@pytest.mark.parametrize("block, seen", [(100_000, 32), (40, 32), (100_000, 1)], ids=["whole", "cut", "dealt"])
+@pytest.mark.parametrize("block, seen", [(100_000, 32), (40, 32), (3, 1)], ids=["whole", "cut", "dealt"])
 def test_passages_equal_brute_force(spark, monkeypatch, block, seen):
     # Neighbours left and right that belong to different documents must not add up, and a common lead-in must not hide a passage.
     chosen, made = random.Random(12), []
@@ -235,7 +235,6 @@ def test_passages_equal_brute_force(spark, monkeypatch, block, seen):
     monkeypatch.setattr(passages, "LARGEST_BLOCK", block)
     monkeypatch.setattr(passages, "COMMON_SEEN", seen)
     monkeypatch.setattr(passages, "COMMON_SHARE", 64 if seen > 1 else 1)
-    monkeypatch.setattr(passages, "COMMON_PORTION", 2000 if seen > 1 else 3)
     found = passages.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.start_word, r.n_words) for r in found) == passages_by_brute_force(docs, 50)
 
