@@ -19,7 +19,7 @@ def tickets(spark, rows):
 
 def test_calendar_parsing_rules(spark):
     texts = {
-        "a": "2026-07-15T10:30:00", "b": "2026-07-19 08:00:00", "c": "2025-01-01T00:00:00Z",
+        "a": "2026-07-22T09:45:10", "b": "2026-07-19 08:00:00", "c": "2025-01-01T00:00:00Z",
         "d": "2025-03-01T12:00:00+02:00", "e": "2024-02-29T23:59:59", "f": "2025-02-29T10:00:00",
         "g": "2025-13-40T99:00:00", "h": "31/12/2025 08:00", "i": "", "j": "yesterday", "k": None,
         "l": "2025-01-01T24:00:00",
