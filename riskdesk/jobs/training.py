@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskdesk.jobs.io import TICKETS_TABLE, database_url, load_tickets_to_database
+from riskdesk.operators import features as ft
 from riskdesk.operators import models as md
 from riskdesk.plans import serving
 from riskdesk.plans import training as tr
@@ -71,6 +72,13 @@ def embed_ticket_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.embed_texts(prepared, read_table(spark, base_dir, "wordpiece_vocab"), run)
 
 
+def fit_text_encoder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ticket's vector by a text encoder that is fitted on the tickets' texts and saved with a new run."""
+    run = start_run(spark)
+    texts = ft.combine_text(read_tickets(spark, base_dir))
+    return tr.encode_with_run(texts, tr.fit_run_encoder(texts, read_table(spark, base_dir, "wordpiece_vocab"), run))
+
+
 def train_end_to_end(spark: SparkSession, base_dir: str, url: str | None = None, gate: float = 0.80) -> DataFrame:
     """The whole run from the database: the tickets are first loaded from a CSV export."""
     load_tickets_to_database(spark, base_dir, url, TICKETS_TABLE)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskdesk import schema as S
 from riskdesk.functions import encoding, text
 from riskdesk.operators import drift as dr
+from riskdesk.operators import encoder as en
 from riskdesk.operators import evaluation as ev
 from riskdesk.operators import features as ft
 from riskdesk.operators import models as md
@@ -232,6 +233,18 @@ def train_tabular(prepared: PreparedSet, run: Run | None = None, gate: float = 0
 # Text vectors and fusion
 # ---------------------------------------------------------------------------
 
+def fit_run_encoder(texts: DataFrame, vocab: DataFrame, run: Run, width: int = en.WIDTH) -> Run:
+    """Fit a text encoder on the rows' combined_text and save it with the run."""
+    counted = run.save(en.count_tokens(texts, vocab), "encoder", "token_counts")
+    run.save(en.fit_encoder(counted, vocab, width), "encoder", "directions")
+    return run
+
+
+def encode_with_run(rows: DataFrame, run: Run, keep: list[str] | None = None) -> DataFrame:
+    """keep columns and the vector of every row's combined_text by the encoder that the run saved."""
+    return en.encode(rows, run.spark.read.parquet(run.path("encoder", "directions")), keep=keep)
+
+
 def embed_texts(prepared: PreparedSet, vocab: DataFrame, run: Run | None = None, dim: int = tx.EMBEDDING_DIM,
                 onnx_model: str | None = None) -> DataFrame:
     """One vector per distinct ticket_id from its combined text, stored with the run.
