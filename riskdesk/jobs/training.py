@@ -94,20 +94,26 @@ def transform_new_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     return serving.request_features(read_table(spark, base_dir, "ticket_requests"), run).drop("combined_text")
 
 
-def serve_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted requests scored by the newest finished run's boosted model; trains one first if there is none."""
+def _served_models(spark: SparkSession, base_dir: str) -> serving.ServedModels:
+    """The models of the newest finished run; trains a run first if that has none to serve."""
     root = checkpoint_root(spark)
-    model = (serving.newest_model(spark, root, serving.TABULAR_MODEL.name)
-             or serving.train_tabular_run(read_tickets(spark, base_dir), root))
-    return serving.serve(read_table(spark, base_dir, "ticket_requests"), model)
+    return (serving.newest_models(spark, root)
+            or serving.train_served_models(read_tickets(spark, base_dir), read_table(spark, base_dir, "wordpiece_vocab"), root))
+
+
+def serve_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted requests scored by the newest finished run's boosted model on the 12 features."""
+    return serving.serve(read_table(spark, base_dir, "ticket_requests"), _served_models(spark, base_dir).tabular)
 
 
 def serve_fused_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The same with the newest model on features and text vectors."""
-    root = checkpoint_root(spark)
-    model = (serving.newest_model(spark, root, serving.TEXT_MODEL.name)
-             or serving.train_text_run(read_tickets(spark, base_dir), read_table(spark, base_dir, "wordpiece_vocab"), root))
-    return serving.serve(read_table(spark, base_dir, "ticket_requests"), model)
+    """The same with that run's model on features and text vectors."""
+    return serving.serve(read_table(spark, base_dir, "ticket_requests"), _served_models(spark, base_dir).fused)
+
+
+def shadow_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both models of that run on every accepted request, to see whose risk changes before switching."""
+    return serving.compare_risk(read_table(spark, base_dir, "ticket_requests"), _served_models(spark, base_dir))
 
 
 def fusion_gain(spark: SparkSession, base_dir: str) -> DataFrame:
