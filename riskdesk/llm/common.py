@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from riskdesk.session import checkpoint_root, ship_package
 
@@ -38,3 +38,25 @@ def held_out(doc_id: Column | str) -> Column:
 def whole_text(column: str = "text") -> Column:
     """The text, or an empty one for null."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def chosen_by_hash(rows: DataFrame, group: Column, count: int, *identity: str) -> DataFrame:
+    """Rows of each group with the smallest hashes (column pick) of the identity columns: count or a little more, all if there are fewer.
+
+    The hashes that qualify follow from each group's number of different ones, so no group is gathered or sorted.
+    Of rows with equal hashes one is kept. The groups (column pool) must be few. Rows of a null group are left out.
+    """
+    hashed = rows.withColumn("pool", group).withColumn("pick", F.xxhash64(*identity)).where("pool is not null")
+    sizes = hashed.groupBy("pool").agg(F.approx_count_distinct("pick").alias("size")).collect()
+    if not sizes:
+        return hashed
+    # The estimated sizes are a few per cent off; 1.3 covers that.
+    limits = [(row["pool"], int(min(1.3 * count / max(row["size"], 1), 1.0) * (2 ** 64 - 1)) - 2 ** 63) for row in sizes]
+    last = F.create_map(*[F.lit(value) for pair in limits for value in (pair[0], min(pair[1], 2 ** 63 - 1))])
+    return hashed.where(F.col("pick") <= last[F.col("pool")]).dropDuplicates(["pool", "pick"])
+
+
+def first_of_each(rows: DataFrame, count: int) -> DataFrame:
+    """Exactly count rows of each pool, or all if there are fewer, of what chosen_by_hash returned."""
+    rank = F.row_number().over(Window.partitionBy("pool").orderBy("pick"))
+    return rows.withColumn("n", rank).where(F.col("n") <= count).drop("n")

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from riskdesk.llm.common import held_out, python_ready, whole_text
+from riskdesk.llm.common import chosen_by_hash, first_of_each, held_out, python_ready, whole_text
 from riskdesk.llm.linear import fit_temperature, softmax, train_ftrl
 
 FEATURE_BITS = 15
@@ -70,32 +70,26 @@ def train_language_model(docs: DataFrame, rows_per_language: int = ROWS_PER_LANG
     """Fit the classifier on rows outside the held-out fold that have a language.
 
     N-gram statistics cover all those rows. The classifier is fitted on at most rows_per_language of
-    each language, chosen by a hash of doc_id; a fifth of them sets the temperature instead.
+    each language, chosen by a hash of doc_id and text; a fifth of them sets the temperature instead.
     """
     python_ready()
     known = docs.select("doc_id", "lang", "text").where(~held_out("doc_id") & F.col("lang").isNotNull())
     idf = inverse_frequencies(known.select(whole_text()))
 
-    order = F.xxhash64("doc_id").alias("pick")
-    chosen = (known.select("lang", order)
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
-              .where(F.col("n") <= rows_per_language).groupBy("lang").agg(F.max("pick").alias("last")))
-    limits = {row["lang"]: row["last"] for row in chosen.collect()}
-    languages = sorted(limits)
-    if not languages:
-        return LanguageModel([], idf, np.zeros((len(idf) + 1, 0)), 1.0)
-    last = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")]
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tf_idf(text.as_py(), idf) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([f for f, _ in found], pa.list_(pa.int32())),
-                                              pa.array([v for _, v in found], pa.list_(pa.float32()))], ["lang", "pick", "at", "value"])
+                                              pa.array([v for _, v in found], pa.list_(pa.float32()))], ["pool", "pick", "at", "value"])
 
-    sample = (known.select("lang", whole_text().alias("text"), order).where(F.col("pick") <= last)
-              .mapInArrow(features, "lang string, pick long, at array<int>, value array<float>").toArrow().sort_by("pick"))
+    chosen = chosen_by_hash(known.withColumn("text", whole_text()), F.col("lang"), rows_per_language, "doc_id", "text")
+    found = chosen.select("pool", "text", "pick").mapInArrow(features, "pool string, pick long, at array<int>, value array<float>")
+    sample = first_of_each(found, rows_per_language).toArrow().sort_by([("pick", "ascending"), ("pool", "ascending")])
+    languages = sorted(set(sample["pool"].to_pylist()))
+    if not languages:
+        return LanguageModel([], idf, np.zeros((len(idf) + 1, 0)), 1.0)
     rows = [(a.values.to_numpy(), v.values.to_numpy()) for a, v in zip(sample["at"], sample["value"])]
-    label = np.array([languages.index(x) for x in sample["lang"].to_pylist()], dtype=np.int64)
+    label = np.array([languages.index(x) for x in sample["pool"].to_pylist()], dtype=np.int64)
     checked = np.arange(len(rows)) % 5 == 4
     weights = train_ftrl([r for r, c in zip(rows, checked) if not c], np.eye(len(languages))[label[~checked]], len(idf),
                          rate=1.0, l1=0.05, l2=0.01)

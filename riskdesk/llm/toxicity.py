@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import DoubleType
 
-from riskdesk.llm.common import checkpoint, held_out, python_ready, whole_text
+from riskdesk.llm.common import checkpoint, chosen_by_hash, first_of_each, held_out, python_ready, whole_text
 from riskdesk.llm.linear import train_ftrl
 
 #: Labelled documents that word lists are found in, and documents the classifier is fitted on, at most.
@@ -177,10 +177,9 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def _first_of_each(rows: DataFrame, group: Column, count: int) -> DataFrame:
-    """The first rows of each group in the order of a hash of doc_id."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
-    return rows.withColumn("n", rank).where(F.col("n") <= count).drop("n")
+def _some_of_each(rows: DataFrame, group: Column, count: int) -> DataFrame:
+    """doc_id and tag of at most count documents of each group, chosen by a hash of doc_id."""
+    return first_of_each(chosen_by_hash(rows, group, count, "doc_id"), count).select("doc_id", "tag")
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
@@ -196,7 +195,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, labelled_rows: int
              .where(~held_out("doc_id") & F.col("doc_id").isNotNull()))
     marks = (labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
              .agg(F.max("toxic").alias("tag")).where(~held_out("doc_id")))
-    labelled = _sample(known, checkpoint(_first_of_each(marks, F.col("tag"), labelled_rows // 2)))
+    labelled = _sample(known, checkpoint(_some_of_each(marks, F.col("tag"), labelled_rows // 2)))
     stems = {stem: 1 << len(LEXICONS) + i % FOUND_VOTERS for i, stem in enumerate(telling_stems(labelled))}
     harmless = harmless_words(labelled)
     kinds = {word: bit for word, bit in KIND.items() if word not in harmless}
@@ -213,7 +212,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, labelled_rows: int
         counts[row.tag, 0 if row.toxic is None else int(row.toxic) + 1] = row["count"]
     posterior = label_posteriors(counts)
 
-    sample = _sample(known, checkpoint(_first_of_each(voted, F.col("tag") != 0, training_rows // 2)))
+    sample = _sample(known, checkpoint(_some_of_each(voted, F.col("tag") != 0, training_rows // 2)))
     if not len(sample.rows):
         return ToxicityModel()
     any_vote, share = sample.tag != 0, counts.sum(axis=1)
