@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskdesk import schema as S
@@ -47,6 +48,18 @@ def test_jdbc_replaces_and_reads_in_parallel(spark):
     assert _normalised(back) == _normalised(df)
 
 
+def test_a_failed_write_leaves_the_old_table(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    df = tricky_tickets(spark)
+    jdbc.replace_table(df, "tickets", url)
+    broken = df.repartition(4).withColumn("region", F.when(F.col("ticket_id") == "T4", F.raise_error(F.lit("lost"))).otherwise(F.col("region")))
+    with pytest.raises(Exception, match="lost"):
+        jdbc.replace_table(broken, "tickets", url)
+    assert _normalised(jdbc.read_tickets_table(spark, "tickets", url)) == _normalised(df)
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=jdbc._driver_options(url))
+    assert [row[0] for row in tables.collect()] == ["TICKETS"]
+
+
 def test_key_ranges_follow_the_row_count_and_read_every_row_once(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     odd_keys = spark.createDataFrame([(key,) for key in ["it's", "", "Ü1", "t1"] + ["T5"] * 20], "ticket_id string")
