@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 import math
+import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from riskdesk.operators.models import ModelSpec
 from riskdesk.plans import scoring, training
 from riskdesk.plans.runs import read_run_log, start_run
 from riskdesk.session import checkpoint_root, local_path
-from riskdesk.sources.tables import read_tickets
+from riskdesk.sources import jdbc
+from riskdesk.sources.tables import read_table, read_tickets
 
 TREE = ModelSpec("Small_Tree", "decision_tree", "balanced", {"maxDepth": 4, "minInstancesPerNode": 5})
 BOOST = ModelSpec("Small_Boost", "boost", "balanced", {"rounds": 3, "depth": 3, "rate": 0.1})
@@ -89,3 +92,24 @@ def test_jobs_save_their_results_with_a_run(spark, sf0001):
     features.standard_scale(spark, sf0001)
     new, = set(glob.glob(scalers)) - before
     assert {r["feature"] for r in spark.read.parquet(new).collect()} == set(S.SCALED_FEATURES)
+
+
+def test_the_whole_run_returns_its_stages_and_stops_at_a_missed_gate(spark, sf0001, tmp_path):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    jdbc.replace_table(read_tickets(spark, sf0001), "tickets", url)
+    vocab, fusion = read_table(spark, sf0001, "wordpiece_vocab"), replace(BOOST, name="Small_Fusion")
+    train = lambda run, gate: training.train_end_to_end(spark, run, vocab, url=url, gate=gate, dim=8, specs=[TREE], fusion=fusion)
+
+    whole = start_run(spark, str(tmp_path))
+    stages = train(whole, 0.0).orderBy("position").collect()
+    assert [(r.position, r.stage, r.status) for r in stages] == [(i, s, "done") for i, s in enumerate(training.STAGES, 1)]
+    recalls = {r["model_name"]: r["recall"] for r in read_run_log(spark, whole.root).collect()}
+    assert [r.recall for r in stages] == [None, None, None, recalls[TREE.name], None, recalls[fusion.name]]
+
+    stopped = start_run(spark, str(tmp_path))
+    with pytest.raises(training.RecallBelowGate):
+        train(stopped, 1.1)
+    stages = spark.read.parquet(stopped.path("stages")).orderBy("position").collect()
+    assert [r.status for r in stages] == ["done"] * 3 + ["failed"] + ["skipped"] * 2
+    assert [r.recall for r in stages] == [None, None, None, recalls[TREE.name], None, None]
+    assert read_run_log(spark, stopped.root).where((F.col("run_id") == stopped.run_id) & F.col("finished_at").isNotNull()).count() == 0
