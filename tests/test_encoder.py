@@ -53,3 +53,18 @@ def test_directions_of_a_vocabulary_smaller_than_the_width():
     matrix = np.diag([3.0, 2.0, 1.0])
     found = en.leading_directions(lambda basis: matrix @ basis, 3, 5)
     assert np.allclose(found.T @ found, np.eye(3))
+
+
+def test_steps_over_all_texts_start_from_directions_of_some(spark, sf0001, tmp_path, monkeypatch):
+    texts, vocab = ft.combine_text(read_tickets(spark, sf0001)), read_table(spark, sf0001, "wordpiece_vocab")
+    counted = start_run(spark, str(tmp_path)).save(en.count_tokens(texts, vocab), "counts")
+    seen, products = [], en._products
+    monkeypatch.setattr(en, "_products", lambda rows, *rest: seen.append(rows is counted) or products(rows, *rest))
+    held = {}
+    for first in (10 ** 9, 100):
+        monkeypatch.setattr(en, "FIRST_TEXTS", first)
+        seen.clear()
+        vectors = np.array([r["embedding"] for r in en.encode(texts.distinct(), en.fit_encoder(counted, vocab)).collect()])
+        held[first] = (vectors ** 2).sum(), sum(seen)
+    assert held[100][0] > 0.998 * held[10 ** 9][0]
+    assert held[100][1] < held[10 ** 9][1]
