@@ -143,3 +143,9 @@ def test_creation_time_with_a_trailing_newline_is_junk(spark):
 
     made = spark.createDataFrame([("2025-03-04T05:06:07",), ("2025-03-04T05:06:07\n",)], "text string")
     assert [r[0] is None for r in made.select(parse_created_at(F.col("text"))).collect()] == [False, True]
+
+
+def test_creation_time_is_parsed_once_whatever_uses_it(spark, capsys):
+    tickets = spark.createDataFrame([("t1", "2025-11-04T16:20:05")], "ticket_id string, created_at string")
+    ft.with_calendar(tickets).where("created_year > 2000 and created_month < 12 and weekday_num < 5").explain()
+    assert capsys.readouterr().out.count("RLIKE(") == 1
