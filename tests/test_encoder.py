@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 
 from riskdesk.operators import encoder as en
 from riskdesk.operators import features as ft
@@ -49,6 +52,17 @@ def test_texts_on_one_topic_are_close_without_a_common_word(spark, tmp_path):
     assert not any(got[t].any() for t in ("unknown", "", None))
 
 
+def test_tokens_are_counted_per_text_when_many_are_counted_together(spark, sf0001):
+    vocabulary = tuple(tx.load_vocabulary(read_table(spark, sf0001, "wordpiece_vocab")))
+    tokenizer, ignored = tx.tokenizer(vocabulary), en._special_ids(vocabulary)
+    texts = [None, "", "the app", "the the \u0416"] * en.TEXTS_AT_ONCE + ["last one of the last"]
+    found = [dict(zip(ids[text].tolist(), counts[text].tolist())) for ids, counts, starts in en._token_counts(pa.array(texts), tokenizer, ignored)
+             for text in map(slice, starts, starts[1:])]
+    encoded = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert found == [Counter(number for number in ids if number not in ignored) for ids in encoded]
+    assert all(list(counts) == sorted(counts) for counts in found)
+
+
 def test_directions_of_a_vocabulary_smaller_than_the_width():
     matrix = np.diag([3.0, 2.0, 1.0])
     found = en.leading_directions(lambda basis: matrix @ basis, 3, 5)
